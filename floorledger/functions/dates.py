@@ -37,8 +37,13 @@ _TO_CANONICAL = (
 _CANONICAL = r"^((?!0000)\d{4})\|(\d{1,2}|[A-Za-z]{3})\|(\d{1,2})$"
 
 
+# White space removed around numbers and dates: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(_WHITE_SPACE))
 
 
 def canonical_date_text(text: Column) -> Column:
@@ -68,13 +73,20 @@ def _bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
+# The common spelling; such a text is cast directly, skipping the layout rewrites.
+_PLAIN_ISO = r"^\d{4}-\d{2}-\d{2}$"
+
+
 def parse_date(text: Column) -> Column:
     """Date of a business-date text, or NULL when it is not a real date. Never raises.
 
     The canonical "yyyy-MM-dd" text is cast to a date; the cast checks the calendar
     (month 1-12, day within the month, leap years) and gives NULL instead of raising.
+    Texts already spelled "yyyy-MM-dd" take a short path that is a single cast.
     """
-    return _bind(canonical_date_text(text), lambda c: _iso_text(c).try_cast("date"))
+    plain = text.rlike(_PLAIN_ISO) & ~text.startswith("0000")
+    general = _bind(canonical_date_text(text), lambda c: _iso_text(c).try_cast("date"))
+    return F.when(plain, text.try_cast("date")).otherwise(general)
 
 
 def parse_date_strict(text: Column, column_name: str = "bus_date") -> Column:

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
+# White space removed around numbers and dates: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(_WHITE_SPACE))
 
 
 def is_number(text: Column) -> Column:
