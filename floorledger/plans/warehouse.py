@@ -97,5 +97,4 @@ class Warehouse:
             name: VersionedTable(spark, f"{self.root}/analytics_marts/{name}", schema)
             for name, schema in MART_SCHEMAS.items()
         }
-        self.load_log = VersionedTable(spark, f"{self.root}/{raw_namespace}/load_log", LOAD_LOG_SCHEMA)
         self.quarantine = VersionedTable(spark, f"{self.root}/{raw_namespace}/quarantine", QUARANTINE_SCHEMA)

@@ -168,6 +168,19 @@ class VersionedTable:
         parts.update(landed)
         return self._commit(parts, meta, base)
 
+    def append(self, df: DataFrame, meta: dict | None = None) -> int:
+        """Add rows as a new partition of an unpartitioned log table."""
+        base = self.manifest()
+        parts = dict(base["parts"]) if base else {}
+        landed = self._land(df)
+        for value, path in landed.items():
+            parts[f"{value}-{path.split('/')[1]}"] = path
+        return self._commit(parts, meta if meta is not None else (base or {}).get("meta"), base)
+
+    def delete_own_folder(self, path: str) -> None:
+        """Remove a scratch folder that the caller created earlier in the same run."""
+        self._fs.fs.delete(self._fs._path(path), True)
+
     def commit_meta(self, meta: dict) -> int:
         """Record new metadata without changing any data."""
         base = self.manifest()
