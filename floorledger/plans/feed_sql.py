@@ -170,3 +170,9 @@ SELECT raw_text, CASE WHEN regexp_matches(v, {_NUMBER}) THEN try_cast(v AS DECIM
        regexp_matches(v, {_NUMBER}) AS ok
 FROM s
 """
+
+STREAM_REJECT_QUARANTINE = FEED_BASE + _ACCEPTANCE + """
+SELECT r.file_id, f.file_name, r.record_no, r.record, a.reason
+FROM feed_records r JOIN acc a USING (file_id) JOIN feed_files f USING (file_id)
+WHERE a.reason IS NOT NULL
+"""

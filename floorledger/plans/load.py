@@ -49,13 +49,20 @@ def seed_raw(wh: Warehouse, raw: DataFrame) -> None:
     """Create the raw table from existing raw rows (first use of a warehouse)."""
     if not wh.raw.exists():
         wh.raw.replace(raw.select(*RAW_COLUMNS).sortWithinPartitions("ingested_at"), {"loaded_through": None})
+        wh.raw.commit_meta({**wh.raw.meta(), "rows": wh.raw.read().count()})
+
+
+def raw_row_count(wh: Warehouse) -> int:
+    """Rows in the raw table, kept in its commit metadata by every load."""
+    rows = wh.raw.meta().get("rows")
+    return wh.raw.read().count() if rows is None else int(rows)
 
 
 def _touched_months(rows: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows.select(raw_month().alias("m")).distinct().collect())
 
 
-def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcomes: DataFrame, through, before_commit=None) -> None:
+def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcomes: DataFrame, through, rows: int, before_commit=None) -> None:
     """Replace the touched raw months and record the outcomes, in one commit.
 
     The outcome rows are written to a data folder of their own first; the raw commit
@@ -65,6 +72,7 @@ def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcomes: DataFrame, t
     outcomes.select(*LOAD_LOG_SCHEMA.fieldNames()).write.parquet(f"{wh.raw.root}/{path}")
     meta = dict(wh.raw.meta())
     meta["loaded_through"] = through
+    meta["rows"] = int(rows)
     meta["outcomes"] = list(meta.get("outcomes") or []) + [path]
     wh.raw.replace_partitions(merged.sortWithinPartitions("ingested_at"), months, meta, before_commit)
 
@@ -101,11 +109,11 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
     batch_rows.write.parquet(scratch)
     try:
         batch = spark.read.parquet(scratch)
-        csv_rows = batch.count()
-        months = _touched_months(batch)
+        shape = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(raw_month()).alias("months")).first()
+        csv_rows, months = int(shape["n"]), sorted(shape["months"])
         current = wh.raw.read(parts=months)
         inserted = csv_rows - stored_keys_among(current, batch).count()
-        before = wh.raw.read().count()
+        before = raw_row_count(wh)
         stats = {
             "csv_rows": csv_rows,
             "inserted": inserted,
@@ -116,7 +124,8 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
             [(int(file_id), info["file_name"], info["arrived_at"], "loaded", None, csv_rows, inserted, csv_rows - inserted, before + inserted)],
             LOAD_LOG_SCHEMA,
         )
-        _commit_raw(wh, upsert(current, batch), months, outcome, _order_key(info["arrived_at"], file_id), before_commit)
+        through = _order_key(info["arrived_at"], file_id)
+        _commit_raw(wh, upsert(current, batch), months, outcome, through, before + inserted, before_commit)
     finally:
         wh.raw.delete_own_folder(scratch)
     return stats
@@ -175,10 +184,13 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
     todo_records = records.join(todo.select("file_id"), "file_id", "left_semi")
     months = _touched_months(feed.parse_feed_records(todo, todo_records))
     current = wh.raw.read(parts=months)
-    outcomes, finals = plan_in_order(current, todo, todo_records, wh.raw.read().count())
+    base = raw_row_count(wh)
+    outcomes, finals = plan_in_order(current, todo, todo_records, base)
     merged = current.join(finals.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").unionByName(finals)
     before = set(wh.raw.meta().get("outcomes") or [])
-    _commit_raw(wh, merged, months, outcomes, _order_key(last["arrived_at"], last["file_id"]), before_commit)
+    added = finals.join(current.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").count()
+    through = _order_key(last["arrived_at"], last["file_id"])
+    _commit_raw(wh, merged, months, outcomes, through, base + added, before_commit)
     new = [p for p in wh.raw.meta()["outcomes"] if p not in before]
     return wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*[f"{wh.raw.root}/{p}" for p in new])
 
