@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from floorledger.schema import NATURAL_KEY, RAW_COLUMNS, REQUIRED_COLUMNS
 
-ORDER = F.struct("arrived_at", "file_id")
+
+
+def load_order():
+    """Sort key of a landed file: arrival time, then file id."""
+    return F.struct("arrived_at", "file_id")
 
 
 def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def ordered_versions(target: DataFrame, records: DataFrame) -> DataFrame:
     """
     stored = stored_keys_among(target, records).withColumn("was_stored", F.lit(True))
     by_key = Window.partitionBy(*NATURAL_KEY)
-    tagged = records.withColumn("__o", ORDER)
+    tagged = records.withColumn("__o", load_order())
     tagged = tagged.withColumn("is_first", F.col("__o") == F.min("__o").over(by_key))
     tagged = tagged.withColumn("is_last", F.col("__o") == F.max("__o").over(by_key))
     joined = tagged.join(stored, list(NATURAL_KEY), "left")

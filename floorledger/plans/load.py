@@ -62,18 +62,23 @@ def _touched_months(rows: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows.select(raw_month().alias("m")).distinct().collect())
 
 
-def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcomes: DataFrame, through, rows: int, before_commit=None) -> None:
+def _land_outcomes(wh: Warehouse, outcomes: DataFrame) -> str:
+    """Write outcome rows to a folder of their own, named later by the raw commit."""
+    path = f"_outcomes/{uuid.uuid4().hex}"
+    outcomes.select(*LOAD_LOG_SCHEMA.fieldNames()).write.parquet(f"{wh.raw.root}/{path}")
+    return path
+
+
+def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, through, rows: int, before_commit=None) -> None:
     """Replace the touched raw months and record the outcomes, in one commit.
 
-    The outcome rows are written to a data folder of their own first; the raw commit
+    The outcome rows were written to a data folder of their own first; the raw commit
     names that folder, so outcomes become visible exactly when the rows do.
     """
-    path = f"_outcomes/{uuid.uuid4().hex}"
-    outcomes.select(*LOAD_LOG_SCHEMA.fieldNames()).write.parquet(f"{wh.raw.root}/{path}")
     meta = dict(wh.raw.meta())
     meta["loaded_through"] = through
     meta["rows"] = int(rows)
-    meta["outcomes"] = list(meta.get("outcomes") or []) + [path]
+    meta["outcomes"] = list(meta.get("outcomes") or []) + [outcome_path]
     wh.raw.replace_partitions(merged.sortWithinPartitions("ingested_at"), months, meta, before_commit)
 
 
@@ -125,7 +130,8 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
             LOAD_LOG_SCHEMA,
         )
         through = _order_key(info["arrived_at"], file_id)
-        _commit_raw(wh, upsert(current, batch), months, outcome, through, before + inserted, before_commit)
+        path = _land_outcomes(wh, outcome)
+        _commit_raw(wh, upsert(current, batch), months, path, through, before + inserted, before_commit)
     finally:
         wh.raw.delete_own_folder(scratch)
     return stats
@@ -141,16 +147,15 @@ def pending_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     return files.where(after)
 
 
-def plan_in_order(raw: DataFrame, files: DataFrame, records: DataFrame, base_rows: int):
+def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed: DataFrame, base_rows: int):
     """Outcome per file, and the final rows of every key sent, for files applied in order.
 
-    ``raw`` must hold at least the stored rows of every key the files send, and
-    ``base_rows`` is the raw row count before the first file. Outcomes carry the load-log
-    columns; inserted, updated and total_in_table are NULL for rejected files.
+    ``verdicts`` is the acceptance of each file and ``parsed`` the parsed records of the
+    accepted files (with file_id and arrived_at). ``raw`` must hold at least the stored
+    rows of every key the files send, and ``base_rows`` is the raw row count before the
+    first file. Outcomes carry the load-log columns; inserted, updated and
+    total_in_table are NULL for rejected files.
     """
-    verdicts = feed.acceptance(files, records)
-    accepted = verdicts.where("accepted").select("file_id")
-    parsed = feed.parse_feed_records(files, records, keep_context=True).join(accepted, "file_id", "left_semi")
     versions = ordered_versions(raw, parsed.select("file_id", "arrived_at", *REQUIRED_COLUMNS))
     counts = per_file_inserts(versions)
     outcomes = files.select("file_id", "file_name", "arrived_at").join(verdicts, "file_id")
@@ -174,25 +179,39 @@ def plan_in_order(raw: DataFrame, files: DataFrame, records: DataFrame, base_row
 def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_commit=None) -> DataFrame:
     """Apply all landed files not yet applied, in arrival order, as one raw commit.
 
-    Only the raw months that the files touch are read and rewritten. Returns the outcome
-    of each file applied in this call.
+    The verdicts and the parsed records of accepted files are computed once and pinned
+    in a scratch copy (dropped at the end), so later steps do not parse again. Only the
+    raw months that the files touch are read and rewritten. Returns the outcome of each
+    file applied in this call.
     """
+    spark = wh.spark
     todo = pending_files(wh, files)
     last = todo.select("arrived_at", "file_id").orderBy(F.desc("arrived_at"), F.desc("file_id")).first()
     if last is None:
-        return wh.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
     todo_records = records.join(todo.select("file_id"), "file_id", "left_semi")
-    months = _touched_months(feed.parse_feed_records(todo, todo_records))
-    current = wh.raw.read(parts=months)
-    base = raw_row_count(wh)
-    outcomes, finals = plan_in_order(current, todo, todo_records, base)
-    merged = current.join(finals.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").unionByName(finals)
-    before = set(wh.raw.meta().get("outcomes") or [])
-    added = finals.join(current.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").count()
-    through = _order_key(last["arrived_at"], last["file_id"])
-    _commit_raw(wh, merged, months, outcomes, through, base + added, before_commit)
-    new = [p for p in wh.raw.meta()["outcomes"] if p not in before]
-    return wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*[f"{wh.raw.root}/{p}" for p in new])
+    scratch = f"{wh.root}/_scratch/pending-{uuid.uuid4().hex}"
+    try:
+        feed.acceptance(todo, todo_records).write.parquet(f"{scratch}/verdicts")
+        verdicts = spark.read.parquet(f"{scratch}/verdicts")
+        accepted = verdicts.where("accepted").select("file_id")
+        parsed = feed.parse_feed_records(todo, todo_records, keep_context=True).join(accepted, "file_id", "left_semi")
+        parsed.select("file_id", "arrived_at", *REQUIRED_COLUMNS).withColumn("__month", raw_month()).write.parquet(
+            f"{scratch}/parsed"
+        )
+        parsed = spark.read.parquet(f"{scratch}/parsed")
+        months = sorted(r[0] for r in parsed.select("__month").distinct().collect())
+        current = wh.raw.read(parts=months)
+        base = raw_row_count(wh)
+        outcomes, finals = plan_in_order(current, todo, verdicts, parsed.drop("__month"), base)
+        merged = current.join(finals.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").unionByName(finals)
+        path = _land_outcomes(wh, outcomes)
+        added = spark.read.parquet(f"{wh.raw.root}/{path}").agg(F.sum("inserted")).first()[0] or 0
+        through = _order_key(last["arrived_at"], last["file_id"])
+        _commit_raw(wh, merged, months, path, through, base + added, before_commit)
+    finally:
+        wh.raw.delete_own_folder(scratch)
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{wh.raw.root}/{path}")
 
 
 # -- jobs over a data folder -------------------------------------------------------------

@@ -11,6 +11,11 @@ from floorledger.plans.warehouse import Warehouse
 from floorledger.sources.tables import feed_files, feed_records, machine_days
 
 
+
+def _ordered(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 class Stop(RuntimeError):
     pass
 
@@ -34,7 +39,7 @@ def test_interrupted_load_resumes_to_same_state(spark, small, scratch_dir):
     assert len(wh.raw.unfinished_writes()) == 1
     info = resume_loading(wh, files, records)
     assert info["unfinished_writes"]
-    assert sorted(wh.raw.read().collect()) == sorted(clean.raw.read().collect())
+    assert _ordered(wh.raw.read().collect()) == _ordered(clean.raw.read().collect())
 
 
 def test_interrupted_staging_update_reruns_cleanly(spark, small, scratch_dir):
@@ -48,5 +53,5 @@ def test_interrupted_staging_update_reruns_cleanly(spark, small, scratch_dir):
     clean = Warehouse(spark, os.path.join(scratch_dir, "clean"))
     stage_full_refresh(clean, raw.where(raw.ingested_at <= cut))
     stage_incremental(clean, raw=raw)
-    assert sorted(wh.staging.read().collect()) == sorted(clean.staging.read().collect())
+    assert _ordered(wh.staging.read().collect()) == _ordered(clean.staging.read().collect())
     assert wh.staging.read().count() <= to_staging(raw).count()

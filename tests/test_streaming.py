@@ -13,6 +13,11 @@ from floorledger.streaming import feed_stream, summaries
 from floorledger.sources.tables import feed_files, feed_records, machine_days
 
 
+
+def _ordered(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 def _split(df, folder, name, pieces, order):
     """Write a table as several Parquet files, in order, so a stream sees several batches."""
     os.makedirs(folder, exist_ok=True)
@@ -30,9 +35,9 @@ def test_summary_stream_equals_batch(spark, small, scratch_dir):
     rows = summaries.raw_row_stream(spark, src, files_per_batch=1)
     summaries.run_summary_stream(s, rows, os.path.join(scratch_dir, "ck"))
     staging = to_staging(raw)
-    want = sorted(marts.daily_summary(staging).collect())
-    assert sorted(s.daily.read().collect()) == want
-    assert sorted(s.venues.read().collect()) == sorted(marts.venue_turnover(staging).collect())
+    want = _ordered(marts.daily_summary(staging).collect())
+    assert _ordered(s.daily.read().collect()) == want
+    assert _ordered(s.venues.read().collect()) == _ordered(marts.venue_turnover(staging).collect())
 
 
 def test_feed_stream_equals_ordered_batch_and_survives_restart(spark, small, scratch_dir):
@@ -52,6 +57,6 @@ def test_feed_stream_equals_ordered_batch_and_survives_restart(spark, small, scr
     # A restart with the same checkpoint finds nothing new and changes nothing.
     feed_stream.run_feed_stream(wh, feed_stream.landed_file_stream(spark, src, files_per_batch=1), records, ck)
     assert wh.raw.versions()[-1] == first
-    assert sorted(wh.raw.read().collect()) == sorted(batch.raw.read().collect())
+    assert _ordered(wh.raw.read().collect()) == _ordered(batch.raw.read().collect())
     rejected = feed_stream.quarantine_rows(files, records).count()
     assert wh.quarantine.read().count() == rejected
