@@ -6,7 +6,7 @@ import pytest
 
 from floorledger.operators.staging import to_staging
 from floorledger.plans.load import load_pending, resume_loading, seed_raw
-from floorledger.plans.stage import stage_full_refresh, stage_incremental
+from floorledger.plans.stage import default_cutoff, stage_full_refresh, stage_incremental
 from floorledger.plans.warehouse import Warehouse
 from floorledger.sources.tables import feed_files, feed_records, machine_days
 
@@ -44,7 +44,7 @@ def test_interrupted_load_resumes_to_same_state(spark, small, scratch_dir):
 
 def test_interrupted_staging_update_reruns_cleanly(spark, small, scratch_dir):
     raw = machine_days(spark, small)
-    cut = raw.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ingested_at)").first()[0]
+    cut = default_cutoff(raw)
     wh = Warehouse(spark, os.path.join(scratch_dir, "stopped"))
     stage_full_refresh(wh, raw.where(raw.ingested_at <= cut))
     with pytest.raises(Stop):

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the split into micro-batches."""
 
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ def _split(df, folder, name, pieces, order):
     """Write a table as several Parquet files, in order, so a stream sees several batches."""
     os.makedirs(folder, exist_ok=True)
     ranked = df.withColumn("__piece", F.ntile(pieces).over(Window.orderBy(*order)))
+    staging = folder + "-pieces"
     for i in range(1, pieces + 1):
-        part = ranked.where(F.col("__piece") == i).drop("__piece").toPandas()
-        part.to_parquet(os.path.join(folder, f"{name}-{i:03d}.parquet"), index=False)
+        out = os.path.join(staging, str(i))
+        ranked.where(F.col("__piece") == i).drop("__piece").coalesce(1).write.parquet(out)
+        part = next(p for p in os.listdir(out) if p.endswith(".parquet"))
+        shutil.copy(os.path.join(out, part), os.path.join(folder, f"{name}-{i:03d}.parquet"))
 
 
 def test_summary_stream_equals_batch(spark, small, scratch_dir):
