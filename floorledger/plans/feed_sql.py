@@ -1,4 +1,4 @@
-"""Reference SQL for the landed-file jobs, written independently for DuckDB.
+"""DuckDB SQL stating the expected results of the landed-file jobs, written independently.
 
 Records are split with ``regexp_extract_all`` over the record prefixed by a comma, each
 match being a comma followed by a quoted or an unquoted field; the Spark jobs instead

@@ -1,4 +1,4 @@
-"""Reference SQL for the loading jobs, written for DuckDB.
+"""DuckDB SQL stating the expected results of the loading jobs, written independently.
 
 Files are applied in (arrived_at, file_id) order. For each key sent by accepted files,
 the first sender inserts when the key is not in ``machine_days`` and the last sender

@@ -1,4 +1,4 @@
-"""Reference SQL for the data-check jobs, written for DuckDB over ``machine_days``."""
+"""DuckDB SQL stating the expected results of the data-check jobs, over ``machine_days``."""
 
 from floorledger.plans.feed_sql import date_of
 from floorledger.plans.reports_sql import STAGING_ROWS

@@ -1,4 +1,4 @@
-"""Reference SQL for the report jobs, written independently for DuckDB.
+"""DuckDB SQL stating the expected results of the report jobs, written independently.
 
 Each constant states in plain SQL what one report returns, over views named after the
 input tables (``machine_days``). Tests run these in DuckDB and compare the results with

@@ -1,4 +1,4 @@
-"""Reference SQL for the staging jobs, written for DuckDB over ``machine_days``.
+"""DuckDB SQL stating the expected results of the staging jobs, over ``machine_days``.
 
 The cutoff is the middle of the load-time span, as in the jobs' default.
 """
