@@ -36,7 +36,7 @@ HOMOGLYPHS = dict(zip("аеорсухіѕјԁһкмтвнӏαεοικνρτυχ"
 #: Digits and signs written in place of a letter.
 SUBSTITUTIONS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 _PREFIXES = (4, 5, 6)
-_MIN_EVIDENCE = 14.0
+_MIN_EVIDENCE = 10.0
 _MIN_PURITY = 0.9
 
 
@@ -94,7 +94,7 @@ class Lexicon:
             else:
                 excused.append((start, end))
         total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in excused))
-        return total / (1 + math.log1p(folded.count(" ") / 200)) if total else 0.0
+        return total / (1 + math.log1p(folded.count(" ") / 2000)) if total else 0.0
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.intercept + self.slope * self.density(text)))))
