@@ -7,11 +7,12 @@ documents agree in a coordinate with the probability of their (weighted) Jaccard
 and only about ``k log k`` darts are looked at, however long the text.
 
 Documents with the same words in the same order form one group from the start. The first of
-each group is put into a bucket for each band of its signature, and each member of a bucket is
-compared with the bucket's smallest id by their whole sets. Members of a bucket that this
-leaves in different classes are compared with each other, so that no link is lost that bands
-bring together. Two documents at a similarity of 0.8 share no band in fewer than one of 10,000
-cases.
+each group is put into a bucket for each band of its signature. Members of a small bucket are
+all compared, by their whole sets. Members of a large one are compared with its center, the
+member that meets most others in all its buckets, which is the original or an early copy of a
+family of copies; those that don't join the center's class choose another, a few times. So
+work grows with the number of members, not with its square. Two documents at a similarity of
+0.8 share no band in fewer than one of 10,000 cases.
 
 A text of one to four words is one element; texts without words, null ones included, are
 copies of each other. Rows with a null doc_id get no class. Rows that share a doc_id share
@@ -35,6 +36,9 @@ from floorledger.llm.words import Words, mix, shingles, split_words
 SHINGLE = 5
 BANDS = 18
 ROWS = 4
+#: Buckets of up to this size are compared wholly, larger ones with up to CENTERS of their members.
+SMALL_BUCKET = 16
+CENTERS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,31 +133,45 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(common / (F.size("of_a") + F.size("of_b") - common) >= threshold).select("a", "b")
 
 
+def _bucket_members(first: DataFrame) -> DataFrame:
+    """bucket, id, the bucket's size, and how many rows the id meets in all its buckets."""
+    in_bucket = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    shared = keep(in_bucket.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    members = keep(in_bucket.join(shared, "bucket"), "members")
+    met = members.groupBy("id").agg(F.sum("size").alias("met"))
+    return keep(members.join(met, "id"), "members")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its class, of every row with columns doc_id and text."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     signed = keep(_signatures(docs), "signatures")
     first = keep(signed.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "groups")
-    in_bucket = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
-    buckets = keep(in_bucket.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center <> last").select("bucket", "center"), "buckets")
-    members = keep(in_bucket.join(buckets, "bucket"), "members")
-
+    members = _bucket_members(first)
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = keep(_shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
-    pairs = members.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
-    links = keep(_similar(pairs, sets, threshold), "similar")
-    classes = connected_components(links)
-
-    # What shares a bucket but no class yet is compared directly.
-    label = F.coalesce("component", "id")
-    labelled = members.join(classes, "id", "left").select("bucket", "id", label.alias("class"))
-    mixed = keep(labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket"), "mixed")
-    left = keep(labelled.join(mixed, "bucket"), "unsettled")
-    other = left.select("bucket", F.col("id").alias("b"), F.col("class").alias("other"))
-    rest = left.withColumnRenamed("id", "a").join(other, "bucket").where("class < other").select("a", "b").distinct()
-    more = keep(_similar(rest.join(pairs.union(pairs.select("b", "a")), ["a", "b"], "left_anti"), sets, threshold), "similar")
-    if not more.isEmpty():
-        classes = connected_components(links.union(more))
+    # Texts are shuffled at every size, so that cost stays in proportion to the input.
+    sets = keep(_shingle_sets(docs.hint("merge").join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
+
+    small = members.where(F.col("size") <= SMALL_BUCKET)
+    pairs = small.select("bucket", F.col("id").alias("a")).join(small.select("bucket", F.col("id").alias("b")), "bucket").where("a < b")
+    links = keep(_similar(pairs.select("a", "b").distinct(), sets, threshold), "similar")
+
+    open_members = members.where(F.col("size") > SMALL_BUCKET)
+    classes = None
+    for _ in range(CENTERS):
+        centers = open_members.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("less"))).alias("top")).select("bucket", (-F.col("top.less")).alias("center"))
+        centers = keep(centers, "centers")
+        if centers.isEmpty():
+            break
+        large = members.where(F.col("size") > SMALL_BUCKET).join(centers, "bucket").where("id <> center")
+        pairs = large.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
+        links = keep(links.union(_similar(pairs, sets, threshold)).distinct(), "similar")
+        classes = connected_components(links)
+        # Members outside the center's class choose another center among themselves.
+        of_center = classes.select(F.col("id").alias("center"), F.col("component").alias("settled"))
+        rest = open_members.join(centers, "bucket").where("id <> center").join(classes, "id", "left").join(of_center, "center", "left")
+        open_members = keep(rest.where(~F.col("component").eqNullSafe(F.col("settled")) | F.col("component").isNull()).select("bucket", "id", "size", "met"), "open")
+    classes = connected_components(links) if classes is None else classes
 
     groups = first.join(classes, F.col("first") == F.col("id"), "left").select("content", F.coalesce("component", "first").alias("class_id"))
     return signed.select("doc_id", "content").join(groups, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
