@@ -82,7 +82,7 @@ def _grams(word: str) -> Iterator[str]:
 
 def _relative(counts: dict[str, np.ndarray], columns: int) -> np.ndarray:
     """Smoothed log frequency per language, less the mean over the languages."""
-    table = np.array(list(counts.values())).reshape(-1, columns) + 0.5
+    table = np.array(list(counts.values())).reshape(len(counts), columns) + 0.5
     if not len(table):
         return table
     table = np.log(table / table.sum(axis=0))
