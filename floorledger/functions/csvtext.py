@@ -1,8 +1,8 @@
 """Splitting CSV records held as strings, as native Spark expressions.
 
 A record is one CSV line (or several, when a quoted field holds a newline). Fields are
-separated by commas that lie outside double quotes; a field wrapped in double quotes has
-them removed and each doubled quote inside turned into one. Text outside quotes is kept
+separated by commas, except inside a field that starts with a double quote; a field wrapped
+in double quotes has them removed and each doubled quote inside turned into one. Text outside quotes is kept
 verbatim, white space included.
 """
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from floorledger.schema import NA_TOKENS
 
-# A comma followed by an even number of double quotes up to the end of the record.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it. Quotes count only where they open a field. The possessive
+# quantifiers keep the work proportional to the record and need no stack.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -30,7 +31,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """array<string> of the record's fields, quotes removed."""
-    return F.transform(F.split(record, FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), unquote)
 
 
 def header_names(header: Column) -> Column:

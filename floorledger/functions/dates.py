@@ -86,7 +86,8 @@ def parse_date(text: Column) -> Column:
     """
     plain = text.rlike(_PLAIN_ISO) & ~text.startswith("0000")
     general = _bind(canonical_date_text(text), lambda c: _iso_text(c).try_cast("date"))
-    return F.when(plain, text.try_cast("date")).otherwise(general)
+    # A bar only separates the parts of the canonical text; no layout has one.
+    return F.when(plain, text.try_cast("date")).when(~text.contains("|"), general)
 
 
 def parse_date_strict(text: Column, column_name: str = "bus_date") -> Column:

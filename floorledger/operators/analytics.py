@@ -120,25 +120,24 @@ def venue_weekday_profile(staging: DataFrame) -> DataFrame:
 
 
 def machine_churn_by_month(staging: DataFrame) -> DataFrame:
-    """Machines first seen, last seen and active in each calendar month.
+    """Machines first seen, last seen and active in each calendar month of the history.
 
-    Each machine contributes one row per month of its active span (a bounded expansion,
-    about one row per 30 machine-days), so counting needs no global window or sort.
+    First and last months are counted before anything is ordered, so the running sums go
+    over one row per month. Months in which no machine came or went are included.
     """
     span = machine_activity_span(staging).select(
         F.trunc("first_day", "month").alias("first_month"),
         F.trunc("last_day", "month").alias("last_month"),
     )
-    months = span.select(
-        "first_month",
-        "last_month",
-        F.explode(F.sequence("first_month", "last_month", F.expr("interval 1 month"))).alias("month"),
-    )
-    return months.groupBy("month").agg(
-        F.count_if(F.col("month") == F.col("first_month")).alias("new_machines"),
-        F.count_if(F.col("month") == F.col("last_month")).alias("last_seen"),
-        F.count(F.lit(1)).alias("active"),
-    )
+    none = F.lit(0).cast("bigint")
+    came = span.groupBy(F.col("first_month").alias("month")).agg(F.count(F.lit(1)).alias("came"), none.alias("went"))
+    went = span.groupBy(F.col("last_month").alias("month")).agg(none.alias("came"), F.count(F.lit(1)).alias("went"))
+    ends = span.agg(F.min("first_month").alias("low"), F.max("last_month").alias("high")).where("low is not null")
+    every = ends.select(F.explode(F.sequence("low", "high", F.expr("interval 1 month"))).alias("month"), none.alias("came"), none.alias("went"))
+    months = came.unionByName(went).unionByName(every).groupBy("month").agg(F.sum("came").alias("new_machines"), F.sum("went").alias("last_seen"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    active = F.sum("new_machines").over(so_far) - F.sum("last_seen").over(so_far) + F.col("last_seen")
+    return months.where("month is not null").select("month", "new_machines", "last_seen", active.alias("active"))
 
 
 def title_share_by_month(staging: DataFrame) -> DataFrame:

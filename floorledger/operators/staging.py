@@ -57,13 +57,11 @@ def high_watermark(staging: DataFrame) -> DataFrame:
 
 
 def delta_after(raw: DataFrame, watermark) -> DataFrame:
-    """Raw rows loaded strictly after the watermark (a literal or a one-row DataFrame).
+    """Raw rows loaded strictly after the watermark.
 
     There is no cutoff on the business date: a late row for an old day is included.
     A literal watermark reaches the Parquet scan as a pushed filter.
     """
-    if isinstance(watermark, DataFrame):
-        return raw.join(watermark.select(F.col("watermark").alias("__wm")), F.col("ingested_at") > F.col("__wm")).drop("__wm")
     return raw.filter(F.col("ingested_at") > F.lit(watermark).cast("timestamp_ntz"))
 
 

@@ -38,7 +38,8 @@ def anomaly_scores(staging: DataFrame, threshold: float = 4.0) -> DataFrame:
     For turnover, revenue and games, a machine's median and median absolute deviation
     (scaled to a standard deviation) come from quantile sketches per machine; a day's
     score is its largest absolute robust z-score, and ``flagged`` marks scores above the
-    threshold. Days of machines with too little spread to score get NULL scores.
+    threshold. A machine that sends one figure on most days has no median deviation; its mean
+    absolute deviation is used then. Machines whose figures never change get NULL scores.
     """
     measures = {"turnover": "turnover_sum", "revenue": "gmp_sum", "games": "games_played_sum"}
     rows = staging.select("bus_date", *MACHINE_KEY, *[F.col(c).cast("double").alias(m) for m, c in measures.items()])
@@ -50,11 +51,14 @@ def anomaly_scores(staging: DataFrame, threshold: float = 4.0) -> DataFrame:
         *[
             F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_med")), 0.5, QUANTILE_ACCURACY).alias(f"{m}_mad")
             for m in measures
-        ]
+        ],
+        *[F.avg(F.abs(F.col(m) - F.col(f"{m}_med"))).alias(f"{m}_mean_dev") for m in measures],
     )
     scored = with_med.join(spreads, list(MACHINE_KEY))
     zs = {
-        m: F.when(F.col(f"{m}_mad") > 0, (F.col(m) - F.col(f"{m}_med")) / (1.4826 * F.col(f"{m}_mad")))
+        m: F.when(F.col(f"{m}_mad") > 0, (F.col(m) - F.col(f"{m}_med")) / (1.4826 * F.col(f"{m}_mad"))).when(
+            F.col(f"{m}_mean_dev") > 0, (F.col(m) - F.col(f"{m}_med")) / (1.2533 * F.col(f"{m}_mean_dev"))
+        )
         for m in measures
     }
     out = scored.select("bus_date", *MACHINE_KEY, *measures, *[z.alias(f"{m}_z") for m, z in zs.items()])
@@ -62,22 +66,21 @@ def anomaly_scores(staging: DataFrame, threshold: float = 4.0) -> DataFrame:
     return out.withColumn("score", score).withColumn("flagged", F.coalesce(F.col("score") > threshold, F.lit(False)))
 
 
-def turnover_forecast(staging: DataFrame, horizon: int = 14, weeks: int = 8) -> DataFrame:
-    """Daily turnover per venue for the ``horizon`` days after the loaded history.
+def turnover_forecast(staging: DataFrame, horizon: int = 14, half_life: int = 28) -> DataFrame:
+    """Daily turnover per venue for the ``horizon`` days after the venue's own last day.
 
-    Seasonal mean by weekday: the forecast for a day is the venue's mean daily turnover
-    on the same weekday over its last ``weeks`` weeks of history. Everything is keyed by
-    venue; the only global value is the last loaded business day.
+    The forecast for a day is the venue's weighted mean turnover on that weekday over its
+    whole history; a day's weight halves every ``half_life`` days. Everything is keyed by
+    venue, so a silent venue or a stray date in one never affects the others.
     """
-    daily = staging.groupBy("venue_code", "bus_date").agg(F.sum("turnover_sum").alias("turnover"))
-    last = staging.agg(F.max("bus_date")).first()[0]
-    recent = daily.where(F.col("bus_date") > F.date_sub(F.lit(last), 7 * weeks)).withColumn("last_day", F.lit(last))
-    profile = recent.groupBy("venue_code", F.weekday("bus_date").alias("wd"), "last_day").agg(
-        F.avg(F.col("turnover").cast("double")).alias("forecast_turnover"), F.count(F.lit(1)).alias("history_days")
-    )
-    days = profile.select("venue_code", "last_day").distinct().withColumn(
-        "forecast_date", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon)))
+    daily = staging.where("bus_date is not null").groupBy("venue_code", "bus_date").agg(F.sum("turnover_sum").cast("double").alias("turnover"))
+    last = daily.groupBy("venue_code").agg(F.max("bus_date").alias("last_day"))
+    aged = daily.join(last, "venue_code").withColumn("weight", F.pow(F.lit(0.5), F.datediff("last_day", "bus_date") / half_life))
+    known = F.when(F.col("turnover").isNotNull(), F.col("weight"))
+    profile = aged.groupBy("venue_code", F.weekday("bus_date").alias("wd"), "last_day").agg(
+        F.try_divide(F.sum(F.col("turnover") * F.col("weight")), F.sum(known)).alias("forecast_turnover"), F.count(F.lit(1)).alias("history_days")
     )
+    days = last.withColumn("forecast_date", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))))
     days = days.withColumn("wd", F.weekday("forecast_date"))
     out = days.join(profile, ["venue_code", "last_day", "wd"], "left")
     return out.select(

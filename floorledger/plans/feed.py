@@ -72,12 +72,15 @@ def feed_load_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, date range, invalid and late dates, NULL measures and venues per readable file."""
+    """Rows, date range, invalid and late dates, NULL measures and venues per readable file.
+
+    A file that holds only its header has no rows, dates or venues.
+    """
     parsed = feed.parse_feed_records(*_inputs(spark, folder), keep_context=True)
     day = parse_date(F.col("bus_date"))
     late = F.datediff(F.to_date("arrived_at"), F.col("__day")) > 1
     nulls = sum(F.col(c).isNull().cast("int") for c in ("turnover_sum", "gmp_sum", "games_played_sum"))
-    return (
+    figures = (
         parsed.withColumn("__day", day)
         .groupBy("file_id")
         .agg(
@@ -90,6 +93,9 @@ def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.count_distinct("venue_code").alias("venues"),
         )
     )
+    readable = feed.file_headers(feed_files(spark, folder)).where("header_ok").select("file_id")
+    counts = ["data_rows", "invalid_dates", "late_rows", "null_measures", "venues"]
+    return readable.join(figures, "file_id", "left").fillna(0, counts)
 
 
 def _texts(spark, folder, columns) -> DataFrame:

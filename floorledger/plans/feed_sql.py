@@ -140,13 +140,13 @@ GROUP BY a.file_id, a.data_rows
 
 FEED_FILE_PROFILE = FEED_BASE + f"""
 , typed AS (SELECT *, {date_of("bus_date")} AS day FROM parsed)
-SELECT file_id, count(*) AS data_rows, min(day) AS min_date, max(day) AS max_date,
-       count(*) FILTER (WHERE day IS NULL) AS invalid_dates,
-       count(*) FILTER (WHERE date_diff('day', day, CAST(arrived_at AS DATE)) > 1) AS late_rows,
-       CAST(sum(CAST(turnover_sum IS NULL AS INTEGER) + CAST(gmp_sum IS NULL AS INTEGER)
-                + CAST(games_played_sum IS NULL AS INTEGER)) AS BIGINT) AS null_measures,
+SELECT h.file_id, count(t.file_id) AS data_rows, min(day) AS min_date, max(day) AS max_date,
+       count(t.file_id) FILTER (WHERE day IS NULL) AS invalid_dates,
+       count(t.file_id) FILTER (WHERE date_diff('day', day, CAST(t.arrived_at AS DATE)) > 1) AS late_rows,
+       coalesce(CAST(sum(CAST(turnover_sum IS NULL AS INTEGER) + CAST(gmp_sum IS NULL AS INTEGER)
+                + CAST(games_played_sum IS NULL AS INTEGER)) FILTER (WHERE t.file_id IS NOT NULL) AS BIGINT), 0) AS null_measures,
        count(DISTINCT venue_code) AS venues
-FROM typed GROUP BY file_id
+FROM (SELECT file_id FROM hdr WHERE len(missing_columns) = 0) h LEFT JOIN typed t USING (file_id) GROUP BY h.file_id
 """
 
 SAFE_CAST_TO_DATE = FEED_BASE + f"""

@@ -4,14 +4,15 @@
 landed in a scratch copy that is dropped afterwards, and the upsert replaces only the
 raw months the file touches, as one commit. ``load_pending`` applies every landed file
 not yet loaded, in arrival order, computing all outcomes in one pass and committing the
-raw table once; the raw table's commit metadata records the last file applied, so a
-rerun after a stop continues with the files that follow it.
+raw table once; the raw table's load log names every file applied, so a rerun after a stop
+continues with the others.
 """
 
 from __future__ import annotations
 
 import uuid
 from datetime import timedelta
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from floorledger.schema import NATURAL_KEY, RAW_COLUMNS, REQUIRED_COLUMNS
 from floorledger.session import new_workspace
 from floorledger.sources import feed
 from floorledger.sources.tables import feed_files, feed_records, machine_days
+from floorledger.sources.versioned import CommitConflict
 
 LOAD_STATS_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType()) for c in ("csv_rows", "inserted", "updated", "total_in_table")]
@@ -37,6 +39,10 @@ LOAD_STATS_SCHEMA = T.StructType(
 REPLAY_SCHEMA = T.StructType([T.StructField("load_round", T.IntegerType())] + LOAD_STATS_SCHEMA.fields)
 
 
+#: How often a load starts over when others keep committing first.
+_ATTEMPTS = 5
+
+
 class RejectedFile(ValueError):
     """A landed file failed acceptance; nothing was written."""
 
@@ -48,13 +54,13 @@ def _order_key(arrived_at, file_id) -> list:
 def seed_raw(wh: Warehouse, raw: DataFrame) -> None:
     """Create the raw table from existing raw rows (first use of a warehouse)."""
     if not wh.raw.exists():
-        wh.raw.replace(raw.select(*RAW_COLUMNS).sortWithinPartitions("ingested_at"), {"loaded_through": None})
+        wh.raw.replace(raw.select(*RAW_COLUMNS), {"loaded_through": None})
         wh.raw.commit_meta({**wh.raw.meta(), "rows": wh.raw.read().count()})
 
 
-def raw_row_count(wh: Warehouse) -> int:
+def raw_row_count(wh: Warehouse, manifest: dict | None = None) -> int:
     """Rows in the raw table, kept in its commit metadata by every load."""
-    rows = wh.raw.meta().get("rows")
+    rows = (wh.raw.meta() if manifest is None else manifest["meta"]).get("rows")
     return wh.raw.read().count() if rows is None else int(rows)
 
 
@@ -69,17 +75,22 @@ def _land_outcomes(wh: Warehouse, outcomes: DataFrame) -> str:
     return path
 
 
-def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, through, rows: int, before_commit=None) -> None:
+def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, base: dict | None, loads: list, rows: int, before_commit=None) -> None:
     """Replace the touched raw months and record the outcomes, in one commit.
 
     The outcome rows were written to a data folder of their own first; the raw commit
-    names that folder, so outcomes become visible exactly when the rows do.
+    names that folder, so outcomes become visible exactly when the rows do. ``base`` is the
+    manifest the rows were worked out from and ``loads`` the order keys of the files applied;
+    times of files that came after later ones are listed, so that staging can find their rows.
     """
-    meta = dict(wh.raw.meta())
-    meta["loaded_through"] = through
+    meta = dict((base or {}).get("meta") or {})
+    through = meta.get("loaded_through")
+    late = sorted({at for at, file_id in loads if through and [at, file_id] < through})
+    meta["late_loads"] = list(meta.get("late_loads") or []) + late
+    meta["loaded_through"] = max([*loads, *([through] if through else [])], default=None)
     meta["rows"] = int(rows)
     meta["outcomes"] = list(meta.get("outcomes") or []) + [outcome_path]
-    wh.raw.replace_partitions(merged.sortWithinPartitions("ingested_at"), months, meta, before_commit)
+    wh.raw.replace_partitions(merged, months, meta, before_commit, base)
 
 
 def load_log(wh: Warehouse) -> DataFrame:
@@ -90,6 +101,22 @@ def load_log(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*[f"{wh.raw.root}/{p}" for p in paths])
 
 
+def _retrying(load):
+    """Run a load again from its reads when another one committed meanwhile."""
+
+    @wraps(load)
+    def run(*args, **kwargs):
+        for _ in range(_ATTEMPTS - 1):
+            try:
+                return load(*args, **kwargs)
+            except CommitConflict:
+                continue
+        return load(*args, **kwargs)
+
+    return run
+
+
+@_retrying
 def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int, load_time=None, before_commit=None) -> dict:
     """Load one landed file; returns csv_rows, inserted, updated and total_in_table.
 
@@ -116,9 +143,10 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
         batch = spark.read.parquet(scratch)
         shape = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(raw_month()).alias("months")).first()
         csv_rows, months = int(shape["n"]), sorted(shape["months"])
-        current = wh.raw.read(parts=months)
+        base = wh.raw.manifest()
+        current = wh.raw.read(parts=months, version=base and base["version"])
         inserted = csv_rows - stored_keys_among(current, batch).count()
-        before = raw_row_count(wh)
+        before = raw_row_count(wh, base)
         stats = {
             "csv_rows": csv_rows,
             "inserted": inserted,
@@ -129,22 +157,23 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
             [(int(file_id), info["file_name"], info["arrived_at"], "loaded", None, csv_rows, inserted, csv_rows - inserted, before + inserted)],
             LOAD_LOG_SCHEMA,
         )
-        through = _order_key(info["arrived_at"], file_id)
         path = _land_outcomes(wh, outcome)
-        _commit_raw(wh, upsert(current, batch), months, path, through, before + inserted, before_commit)
+        _commit_raw(wh, upsert(current, batch), months, path, base, [_order_key(stamp, file_id)], before + inserted, before_commit)
     finally:
         wh.raw.delete_own_folder(scratch)
     return stats
 
 
 def pending_files(wh: Warehouse, files: DataFrame) -> DataFrame:
-    """Landed files after the last one the raw table records as applied."""
-    through = wh.raw.meta().get("loaded_through")
-    if not through:
-        return files
-    at = F.lit(through[0]).cast("timestamp_ntz")
-    after = (F.col("arrived_at") > at) | ((F.col("arrived_at") == at) & (F.col("file_id") > F.lit(through[1])))
-    return files.where(after)
+    """Landed files without an outcome in the raw table's load log, whenever they arrived."""
+    return files.join(load_log(wh).select("file_id"), "file_id", "left_anti").select(*files.columns)
+
+
+def _without_stale(finals: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows to write, less those whose key already holds a row from a later load."""
+    stored = current.select(*NATURAL_KEY, F.col("ingested_at").alias("stored_at"))
+    newer = finals.select(*NATURAL_KEY, F.col("ingested_at").alias("sent_at")).join(stored, list(NATURAL_KEY)).where("stored_at > sent_at")
+    return finals.join(newer.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti")
 
 
 def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed: DataFrame, base_rows: int):
@@ -176,9 +205,13 @@ def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed:
     return outcomes, final_rows(versions)
 
 
+@_retrying
 def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_commit=None) -> DataFrame:
     """Apply all landed files not yet applied, in arrival order, as one raw commit.
 
+    A file may turn up after later ones: its rows then give way to rows that a later file
+    has stored, so the table ends the same however the files were split into calls.
+
     The verdicts and the parsed records of accepted files are computed once and pinned
     in a scratch copy (dropped at the end), so later steps do not parse again. Only the
     raw months that the files touch are read and rewritten. Returns the outcome of each
@@ -186,8 +219,8 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
     """
     spark = wh.spark
     todo = pending_files(wh, files)
-    last = todo.select("arrived_at", "file_id").orderBy(F.desc("arrived_at"), F.desc("file_id")).first()
-    if last is None:
+    loads = [_order_key(*r) for r in todo.select("arrived_at", "file_id").collect()]
+    if not loads:
         return spark.createDataFrame([], LOAD_LOG_SCHEMA)
     todo_records = records.join(todo.select("file_id"), "file_id", "left_semi")
     scratch = f"{wh.root}/_scratch/pending-{uuid.uuid4().hex}"
@@ -201,14 +234,15 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
         )
         parsed = spark.read.parquet(f"{scratch}/parsed")
         months = sorted(r[0] for r in parsed.select("__month").distinct().collect())
-        current = wh.raw.read(parts=months)
-        base = raw_row_count(wh)
+        manifest = wh.raw.manifest()
+        current = wh.raw.read(parts=months, version=manifest and manifest["version"])
+        base = raw_row_count(wh, manifest)
         outcomes, finals = plan_in_order(current, todo, verdicts, parsed.drop("__month"), base)
+        finals = _without_stale(finals, current)
         merged = current.join(finals.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").unionByName(finals)
         path = _land_outcomes(wh, outcomes)
         added = spark.read.parquet(f"{wh.raw.root}/{path}").agg(F.sum("inserted")).first()[0] or 0
-        through = _order_key(last["arrived_at"], last["file_id"])
-        _commit_raw(wh, merged, months, path, through, base + added, before_commit)
+        _commit_raw(wh, merged, months, path, manifest, loads, base + added, before_commit)
     finally:
         wh.raw.delete_own_folder(scratch)
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{wh.raw.root}/{path}")

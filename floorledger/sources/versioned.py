@@ -30,6 +30,10 @@ PART = "part"
 WHOLE = "all"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed since the table was read; read again and retry."""
+
+
 class _Fs:
     """Minimal access to the Hadoop file system of a path (local, HDFS or object store)."""
 
@@ -70,7 +74,7 @@ class _Fs:
         finally:
             out.close()
         if self.exists(p) or not self.fs.rename(self._path(tmp), self._path(p)):
-            raise RuntimeError(f"commit conflict: {p} already exists")
+            raise CommitConflict(f"{p} already exists")
 
 
 class VersionedTable:
@@ -127,6 +131,9 @@ class VersionedTable:
         rel = f"data/{write_id}"
         part = self.part_of if self.part_of is not None else F.lit(WHOLE)
         rows = df.select(*self.schema.fieldNames()).withColumn(PART, part)
+        # Few files per partition, none too large, and rows in load order for skipping.
+        order = [PART, *[c for c in ("ingested_at",) if c in self.schema.fieldNames()]]
+        rows = rows.hint("rebalance", PART).sortWithinPartitions(*order)
         rows.write.partitionBy(PART).parquet(f"{self.root}/{rel}")
         written = {}
         for name in self._fs.list_names(f"{self.root}/{rel}"):
@@ -152,13 +159,15 @@ class VersionedTable:
             before_commit()
         return self._commit(landed, meta, base)
 
-    def replace_partitions(self, df: DataFrame, touched, meta: dict | None = None, before_commit=None) -> int:
+    def replace_partitions(self, df: DataFrame, touched, meta: dict | None = None, before_commit=None, base: dict | None = None) -> int:
         """Replace the partitions in ``touched`` with the rows of ``df``; keep the rest.
 
         ``df`` must hold the complete new content of every touched partition. A touched
-        partition for which ``df`` has no rows ends up empty.
+        partition for which ``df`` has no rows ends up empty. ``base`` is the manifest
+        that ``df`` was worked out from (default: the current one); the commit raises
+        ``CommitConflict`` if the table has moved on since.
         """
-        base = self.manifest()
+        base = self.manifest() if base is None else base
         landed = self._land(df)
         if before_commit is not None:
             before_commit()

@@ -5,13 +5,14 @@ applied to the raw table in arrival order exactly as a batch load would (``load_
 and the records of rejected files go to a quarantine table with their reason.
 
 Restarts have no double effects: the stream's checkpoint records which source files were
-consumed, the raw table's commit metadata records the last file applied (a replayed
-micro-batch finds its files already applied and changes nothing), and the quarantine
-table records the last micro-batch it took in.
+consumed, the raw table's load log records every file applied (a replayed micro-batch finds
+its files there and changes nothing), and the quarantine takes in each file once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ FILES_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, head
 
 def landed_file_stream(spark: SparkSession, folder: str, table: str = "feed_files", files_per_batch: int | None = None) -> DataFrame:
     """The landed-file table of a folder as a stream (its Parquet files, oldest first)."""
-    reader = spark.readStream.schema(FILES_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(FILES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def quarantine_rows(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -39,20 +40,25 @@ def quarantine_rows(files: DataFrame, records: DataFrame) -> DataFrame:
     return records.join(named, "file_id").select("file_id", "file_name", "record_no", "record", "reason")
 
 
-def apply_file_batch(wh: Warehouse, files: DataFrame, records: DataFrame, batch_id: int) -> None:
+def apply_file_batch(wh: Warehouse, files: DataFrame, records: DataFrame) -> None:
     """Apply one micro-batch of landed files: load accepted ones, quarantine rejected ones."""
     mine = records.join(files.select("file_id"), "file_id", "left_semi")
     load_pending(wh, files, mine)
-    done = wh.quarantine.meta().get("last_batch", -1)
-    if batch_id > done:
-        wh.quarantine.append(quarantine_rows(files, mine), {"last_batch": batch_id})
+    known = wh.quarantine.read().select("file_id").distinct()
+    rejected = quarantine_rows(files, mine).join(known, "file_id", "left_anti")
+    if not rejected.isEmpty():
+        wh.quarantine.append(rejected)
+
 
+def run_feed_stream(wh: Warehouse, stream: DataFrame, records: Callable[[], DataFrame], checkpoint: str):
+    """Run the file stream until every available file is processed.
 
-def run_feed_stream(wh: Warehouse, stream: DataFrame, records: DataFrame, checkpoint: str):
-    """Run the file stream until every available file is processed."""
+    ``records`` reads the record table; it is called in each micro-batch, so that it sees
+    records that landed since the stream began.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_file_batch(wh, batch, records, batch_id)
+        apply_file_batch(wh, batch, records())
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
@@ -67,7 +73,7 @@ def run_feed_stream(wh: Warehouse, stream: DataFrame, records: DataFrame, checkp
 def _streamed_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
     wh = Warehouse(spark, new_workspace(spark, label))
     seed_raw(wh, machine_days(spark, folder))
-    run_feed_stream(wh, landed_file_stream(spark, folder), feed_records(spark, folder), f"{wh.root}/_checkpoints/feed")
+    run_feed_stream(wh, landed_file_stream(spark, folder), lambda: feed_records(spark, folder), f"{wh.root}/_checkpoints/feed")
     return wh
 
 

@@ -38,10 +38,10 @@ VENUE_DAY_SCHEMA = T.StructType(
 
 
 def raw_row_stream(spark: SparkSession, folder: str, table: str = "machine_days", files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def venue_day_state(rows: DataFrame) -> DataFrame:

@@ -56,10 +56,10 @@ def test_feed_stream_equals_ordered_batch_and_survives_restart(spark, small, scr
     wh = Warehouse(spark, os.path.join(scratch_dir, "stream"))
     seed_raw(wh, machine_days(spark, small))
     ck = os.path.join(scratch_dir, "ck")
-    feed_stream.run_feed_stream(wh, feed_stream.landed_file_stream(spark, src, files_per_batch=1), records, ck)
+    feed_stream.run_feed_stream(wh, feed_stream.landed_file_stream(spark, src, files_per_batch=1), lambda: records, ck)
     first = wh.raw.versions()[-1]
     # A restart with the same checkpoint finds nothing new and changes nothing.
-    feed_stream.run_feed_stream(wh, feed_stream.landed_file_stream(spark, src, files_per_batch=1), records, ck)
+    feed_stream.run_feed_stream(wh, feed_stream.landed_file_stream(spark, src, files_per_batch=1), lambda: records, ck)
     assert wh.raw.versions()[-1] == first
     assert _ordered(wh.raw.read().collect()) == _ordered(batch.raw.read().collect())
     rejected = feed_stream.quarantine_rows(files, records).count()
