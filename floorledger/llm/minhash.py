@@ -10,7 +10,7 @@ Documents with the same words in the same order form one group from the start. T
 each group is put into a bucket for each band of its signature. Members of a small bucket are
 all compared, by their whole sets. Members of a large one are compared with its center, the
 member that meets most others in all its buckets, which is the original or an early copy of a
-family of copies; those that don't join the center's class choose another, a few times. So
+family of copies; those that aren't like the center choose another, a few times. So
 work grows with the number of members, not with its square. Two documents at a similarity of
 0.8 share no band in fewer than one of 10,000 cases.
 
@@ -156,22 +156,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = small.select("bucket", F.col("id").alias("a")).join(small.select("bucket", F.col("id").alias("b")), "bucket").where("a < b")
     links = keep(_similar(pairs.select("a", "b").distinct(), sets, threshold), "similar")
 
-    open_members = members.where(F.col("size") > SMALL_BUCKET)
-    classes = None
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    open_members = large
     for _ in range(CENTERS):
-        centers = open_members.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("less"))).alias("top")).select("bucket", (-F.col("top.less")).alias("center"))
-        centers = keep(centers, "centers")
+        top = F.max(F.struct("met", (-F.col("id")).alias("less"))).alias("top")
+        centers = keep(open_members.groupBy("bucket").agg(top).select("bucket", (-F.col("top.less")).alias("center")), "centers")
         if centers.isEmpty():
             break
-        large = members.where(F.col("size") > SMALL_BUCKET).join(centers, "bucket").where("id <> center")
-        pairs = large.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
-        links = keep(links.union(_similar(pairs, sets, threshold)).distinct(), "similar")
-        classes = connected_components(links)
-        # Members outside the center's class choose another center among themselves.
-        of_center = classes.select(F.col("id").alias("center"), F.col("component").alias("settled"))
-        rest = open_members.join(centers, "bucket").where("id <> center").join(classes, "id", "left").join(of_center, "center", "left")
-        open_members = keep(rest.where(~F.col("component").eqNullSafe(F.col("settled")) | F.col("component").isNull()).select("bucket", "id", "size", "met"), "open")
-    classes = connected_components(links) if classes is None else classes
+        pair = [F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")]
+        pairs = large.join(centers, "bucket").where("id <> center").select(*pair).distinct()
+        near_center = keep(_similar(pairs, sets, threshold), "similar")
+        links = links.union(near_center)
+        # Members that aren't like the center choose another among themselves.
+        others = open_members.join(centers, "bucket").where("id <> center").select("bucket", "id", "met", *pair)
+        open_members = keep(others.join(near_center, ["a", "b"], "left_anti").select("bucket", "id", "met"), "open")
+    classes = connected_components(links)
 
     groups = first.join(classes, F.col("first") == F.col("id"), "left").select("content", F.coalesce("component", "first").alias("class_id"))
     return signed.select("doc_id", "content").join(groups, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
