@@ -16,7 +16,6 @@ texts have no words.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
