@@ -7,12 +7,15 @@ documents agree in a coordinate with the probability of their (weighted) Jaccard
 and only about ``k log k`` darts are looked at, however long the text.
 
 Documents with the same words in the same order form one group from the start. The first of
-each group is put into a bucket for each band of its signature. Members of a small bucket are
-all compared, by their whole sets. Members of a large one are compared with its center, the
+each group is put into a bucket for each band of its signature. Every bucket has a center, the
 member that meets most others in all its buckets, which is the original or an early copy of a
-family of copies; those that aren't like the center choose another, a few times. So
-work grows with the number of members, not with its square. Two documents at a similarity of
-0.8 share no band in fewer than one of 10,000 cases.
+family of copies. All members are compared with their center by their whole sets. Members like
+it are settled; each of the others is compared with all members around the same center. So work
+grows with the number of members times that of outliers, not with the square of a family, and
+no two members of a bucket that are alike end up in different classes. Outliers pass over
+members of another size and those whose sketch, two bits of each of 64 coordinates, lies five
+standard deviations below what the threshold gives. Two documents at a similarity of 0.8 share
+no band in fewer than one of 10,000 cases.
 
 A text of one to four words is one element; texts without words, null ones included, are
 copies of each other. Rows with a null doc_id get no class. Rows that share a doc_id share
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorledger.llm.components import connected_components
@@ -36,9 +39,10 @@ from floorledger.llm.words import Words, mix, shingles, split_words
 SHINGLE = 5
 BANDS = 18
 ROWS = 4
-#: Buckets of up to this size are compared wholly, larger ones with up to CENTERS of their members.
-SMALL_BUCKET = 16
-CENTERS = 4
+#: Coordinates of a sketch, which fills two 64-bit numbers.
+SKETCHED = 64
+#: Outliers that one task compares with the members around their center.
+OUTLIERS_AT_ONCE = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,13 +94,15 @@ def _elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, a digest of the word sequence, and a hash for each band (none without words)."""
+    """doc_id, a digest of the word sequence, a hash for each band (none without words), and the sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(1)):
                 elements, owners = _elements(words)
-                signature = dart_signatures(elements, owners, len(words.counts), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+                signature = dart_signatures(elements, owners, len(words.counts), BANDS * ROWS)
+                low, high = (np.packbits((signature[:, :SKETCHED] & np.uint64(bit)) > 0, axis=1).view(np.int64).ravel() for bit in (1, 2))
+                signature = signature.reshape(-1, BANDS, ROWS)
                 bands = np.arange(BANDS, dtype=np.uint64) * _STEP
                 for row in range(ROWS):
                     bands = mix(bands + signature[:, :, row])
@@ -105,9 +111,9 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 some = words.counts > 0
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32), bands[some].view(np.int64).ravel())
                 ids = batch.column(0).slice(words.first, len(words.counts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(content, pa.binary()), lists], ["doc_id", "content", "bands"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(content, pa.binary()), lists, pa.array(low), pa.array(high)], ["doc_id", "content", "bands", "low", "high"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, content binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, content binary, bands array<long>, low long, high long")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -125,52 +131,70 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "id long, elements array<int>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs (a, b) whose sets have at least the given Jaccard similarity."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("elements").alias(f"of_{side}")), side)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(common / (F.size("of_a") + F.size("of_b") - common) >= threshold).select("a", "b")
+def _alike(a: str, b: str, threshold: float) -> Column:
+    """Whether two sets have at least the given Jaccard similarity; sizes are looked at first."""
+    size_a, size_b = F.size(a), F.size(b)
+    least_common = threshold / (1 + threshold) * (size_a + size_b) - 1e-6  # counts are whole, so rounding errors don't matter
+    return (F.least(size_a, size_b) >= least_common) & (F.size(F.array_intersect(a, b)) >= least_common)
 
 
-def _bucket_members(first: DataFrame) -> DataFrame:
-    """bucket, id, the bucket's size, and how many rows the id meets in all its buckets."""
+def _sketches_alike(threshold: float) -> Column:
+    """Whether the sketches of two members leave the threshold possible."""
+    agree = threshold + (1 - threshold) / 4
+    least = SKETCHED * agree - 5 * (SKETCHED * agree * (1 - agree)) ** 0.5
+    differing = F.col("low_a").bitwiseXOR(F.col("low_b")).bitwiseOR(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    return SKETCHED - F.bit_count(differing) >= least
+
+
+def _around_centers(first: DataFrame) -> DataFrame:
+    """center and id of all that share a bucket with its center."""
     in_bucket = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
-    shared = keep(in_bucket.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    shared = in_bucket.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = keep(in_bucket.join(shared, "bucket"), "members")
-    met = members.groupBy("id").agg(F.sum("size").alias("met"))
-    return keep(members.join(met, "id"), "members")
+    met = keep(members.join(members.groupBy("id").agg(F.sum("size").alias("met")), "id"), "met")
+    top = F.max(F.struct("met", (-F.col("id")).alias("less"))).alias("top")
+    centers = met.groupBy("bucket").agg(top).select("bucket", (-F.col("top.less")).alias("center"))
+    return members.join(centers, "bucket").where("id <> center").select("center", "id").distinct()
+
+
+def _links(first: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs a, b of similar documents that connect all similar ones."""
+    around = keep(_around_centers(first), "around")
+    wanted = around.select(F.explode(F.array("center", "id")).alias("doc_id")).distinct()
+    # Texts are shuffled at every size, so that cost stays in proportion to the input.
+    sets = _shingle_sets(docs.hint("merge").join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"])
+    sketches = first.select(F.col("first").alias("id"), "low", "high")
+    sets = keep(sets.join(sketches, "id"), "shingles")
+
+    of_center = sets.select(F.col("id").alias("center"), F.col("elements").alias("of_center"))
+    compared = around.join(sets, "id").join(of_center, "center")
+    compared = keep(compared.select("center", "id", _alike("elements", "of_center", threshold).alias("settled")), "compared")
+
+    # Outliers around one center are dealt out in parts, each of which meets all members.
+    parts = compared.where("not settled").groupBy("center").agg(F.ceil(F.count("*") / OUTLIERS_AT_ONCE).alias("parts"))
+    around = keep(compared.join(parts, "center"), "unsettled")
+    columns = ["id", "elements", "low", "high"]
+    outliers = around.where("not settled").join(sets, "id").withColumn("part", F.pmod(F.hash("id"), "parts"))
+    outliers = outliers.select("center", "part", *[F.col(c).alias(f"{c}_a") for c in columns])
+    others = around.join(sets, "id").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    others = others.select(F.col("center").alias("center_b"), F.col("part").alias("part_b"), "settled", *[F.col(c).alias(f"{c}_b") for c in columns])
+    together = (F.col("center") == F.col("center_b")) & (F.col("part") == F.col("part_b"))
+    once = F.col("settled") | (F.col("id_a") < F.col("id_b"))
+    near = together & once & _sketches_alike(threshold) & _alike("elements_a", "elements_b", threshold)
+    # A fixed number of partitions: the planner would join them by their few bytes, not by their work.
+    tasks = int(compared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outliers, others = outliers.repartition(tasks, "center", "part"), others.repartition(tasks, "center_b", "part_b")
+    beside = outliers.join(others, near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    return compared.where("settled").select(F.col("center").alias("a"), F.col("id").alias("b")).union(beside)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its class, of every row with columns doc_id and text."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     signed = keep(_signatures(docs), "signatures")
-    first = keep(signed.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")), "groups")
-    members = _bucket_members(first)
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    # Texts are shuffled at every size, so that cost stays in proportion to the input.
-    sets = keep(_shingle_sets(docs.hint("merge").join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
-
-    small = members.where(F.col("size") <= SMALL_BUCKET)
-    pairs = small.select("bucket", F.col("id").alias("a")).join(small.select("bucket", F.col("id").alias("b")), "bucket").where("a < b")
-    links = keep(_similar(pairs.select("a", "b").distinct(), sets, threshold), "similar")
-
-    large = members.where(F.col("size") > SMALL_BUCKET)
-    open_members = large
-    for _ in range(CENTERS):
-        top = F.max(F.struct("met", (-F.col("id")).alias("less"))).alias("top")
-        centers = keep(open_members.groupBy("bucket").agg(top).select("bucket", (-F.col("top.less")).alias("center")), "centers")
-        if centers.isEmpty():
-            break
-        pair = [F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")]
-        pairs = large.join(centers, "bucket").where("id <> center").select(*pair).distinct()
-        near_center = keep(_similar(pairs, sets, threshold), "similar")
-        links = links.union(near_center)
-        # Members that aren't like the center choose another among themselves.
-        others = open_members.join(centers, "bucket").where("id <> center").select("bucket", "id", "met", *pair)
-        open_members = keep(others.join(near_center, ["a", "b"], "left_anti").select("bucket", "id", "met"), "open")
-    classes = connected_components(links)
+    any_of = [F.first(c).alias(c) for c in ("bands", "low", "high")]  # the same in all rows of a group
+    first = keep(signed.groupBy("content").agg(F.min("doc_id").alias("first"), *any_of), "groups")
+    classes = connected_components(keep(_links(first, docs, threshold), "similar"))
 
     groups = first.join(classes, F.col("first") == F.col("id"), "left").select("content", F.coalesce("component", "first").alias("class_id"))
     return signed.select("doc_id", "content").join(groups, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

@@ -52,6 +52,8 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     docs = dict((i, t) for i, t in odd if i is not None)
     for i in range(40):  # a large family: each copy changes one word of its own
         docs[100 + i] = " ".join([*family[: 3 * i], f"new{i}", *family[3 * i + 1 :]])
+    for i in range(30):  # outliers of the family, alike in pairs only
+        docs[200 + i] = " ".join(f"pair{i // 2}" if k % 30 == i // 2 else f"own{i}" if k == 149 else w for k, w in enumerate(family))
     sets = {}
     for i, t in docs.items():
         w = WORDS.findall(t or "")
