@@ -253,9 +253,9 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
 OUTCOME_COLUMNS = ("file_id", "status", "reason", "csv_rows", "inserted", "updated", "total_in_table")
 
 
-def warehouse_from_folder(spark: SparkSession, folder: str, label: str) -> Warehouse:
+def warehouse_from_folder(spark: SparkSession, folder: str, label: str, raw_namespace: str = "raw") -> Warehouse:
     """A new warehouse whose raw table starts as the folder's ``machine_days``."""
-    wh = Warehouse(spark, new_workspace(spark, label))
+    wh = Warehouse(spark, new_workspace(spark, label), raw_namespace)
     seed_raw(wh, machine_days(spark, folder))
     return wh
 
@@ -269,9 +269,9 @@ def first_accepted_file(files: DataFrame, records: DataFrame) -> int:
     return int(row[0])
 
 
-def load_feed_file(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+def load_feed_file(spark: SparkSession, folder: str, file_id: int | None = None, raw_namespace: str = "raw") -> DataFrame:
     """Load one landed file (by default the first acceptable one) and report load counts."""
-    wh = warehouse_from_folder(spark, folder, "load_feed_file")
+    wh = warehouse_from_folder(spark, folder, "load_feed_file", raw_namespace)
     files, records = feed_files(spark, folder), feed_records(spark, folder)
     fid = first_accepted_file(files, records) if file_id is None else file_id
     stats = load_file(wh, files, records, fid)
