@@ -275,3 +275,28 @@ def mart_reconciliation(staging: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def machine_outage_losses(staging: DataFrame) -> DataFrame:
+    """Days without play between two working days of a machine, and the turnover lost.
+
+    A working day has games above 0. Each day of an outage is valued at the machine's mean
+    turnover on working days of that weekday, or on all of them if it has none. The days of an
+    outage are counted by weekday, not listed, so a long outage stays one row.
+    """
+    days = staging.groupBy(*MACHINE_KEY, "bus_date").agg(F.sum("games_played_sum").alias("games"), F.sum("turnover_sum").alias("turnover"))
+    working = days.where((F.col("games") > 0) & F.col("bus_date").isNotNull())
+    machine = Window.partitionBy(*MACHINE_KEY)
+
+    def mean(turnover):
+        return F.try_divide(F.sum(turnover).over(machine).cast("double"), F.count(turnover).over(machine))
+
+    weekday = F.weekday("bus_date")
+    means = {f"mean_{d}": F.coalesce(mean(F.when(weekday == d, F.col("turnover"))), mean(F.col("turnover"))) for d in range(7)}
+    gaps = working.withColumns({"next": F.lead("bus_date").over(machine.orderBy("bus_date")), **means})
+    gaps = gaps.withColumn("days", F.datediff("next", "bus_date") - 1).where("days > 0")
+    first = F.date_add("bus_date", 1)
+    # How often weekday d occurs in so many days from the first one on.
+    times = [F.floor((F.col("days") + 6 - F.pmod(F.lit(d) - F.weekday(first), F.lit(7))) / 7) for d in range(7)]
+    lost = sum((n * F.col(f"mean_{d}") for d, n in enumerate(times)), F.lit(0.0))
+    return gaps.select(*MACHINE_KEY, first.alias("first_day"), F.date_sub("next", 1).alias("last_day"), F.col("days").cast("int"), lost.alias("lost_turnover"))

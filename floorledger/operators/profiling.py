@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from floorledger.functions.dates import parse_date, parse_date_strict
 from floorledger.functions.numbers import is_number
 from floorledger.functions.unicode import normalize_key_text
-from floorledger.schema import REQUIRED_COLUMNS
+from floorledger.operators.staging import to_staging
+from floorledger.schema import MEASURE_COLUMNS, REQUIRED_COLUMNS
 
 
 def key_text_variants(raw: DataFrame, columns=("venue_code", "egm_description", "manufacturer")) -> DataFrame:
@@ -101,3 +102,37 @@ def date_spelling_collisions(raw: DataFrame) -> DataFrame:
     return agg.where(F.col("spellings") > 1).select(
         F.col("__day").alias("bus_date"), "venue_code", "egm_description", "fp", "spellings", "raw_dates"
     )
+
+
+def _most_frequent(counted: DataFrame, group: str, text: str) -> DataFrame:
+    """For each group the text with the most rows; equal counts go to the smallest text."""
+    totals = counted.groupBy(group, text).agg(F.sum("n").alias("n"))
+    return totals.groupBy(group).agg(F.min(F.struct(-F.col("n"), F.col(text)))[text].alias("best"))
+
+
+def conformed_machine_days(raw: DataFrame) -> DataFrame:
+    """One typed row per real machine-day: spelling variants merged, manufacturers filled in.
+
+    Venues and titles are the same when their normalised texts are. The row loaded last gives
+    the measures, the most frequent spelling the texts. Texts are compared after counting, so
+    only distinct ones are normalised and joined back.
+    """
+    known = {}
+    for column in ("venue_code", "egm_description"):
+        texts = raw.groupBy(column).agg(F.count("*").alias("n")).withColumn("same", normalize_key_text(F.col(column)))
+        best = _most_frequent(texts, "same", column)
+        known[column] = texts.select(F.col(column).alias(f"{column}_given"), "same").join(best, "same").select(f"{column}_given", F.col("best").alias(f"{column}_best"))
+    titles = known["egm_description"]
+    makers = raw.where("manufacturer is not null").groupBy("egm_description", "manufacturer").agg(F.count("*").alias("n"))
+    makers = makers.join(titles, F.col("egm_description") == F.col("egm_description_given"))
+    makers = _most_frequent(makers, "egm_description_best", "manufacturer").select(F.col("egm_description_best").alias("made"), F.col("best").alias("manufacturer"))
+
+    rows = to_staging(raw, beside=(F.col("bus_date").alias("sent_date"),))
+    for column, texts in known.items():
+        rows = rows.join(texts, F.col(column) == F.col(f"{column}_given"))
+    latest = F.max(F.struct("ingested_at", "sent_date", "venue_code", "egm_description", *MEASURE_COLUMNS)).alias("latest")
+    merged = rows.groupBy("bus_date", "venue_code_best", "egm_description_best", "fp").agg(latest, F.count("*").alias("source_rows"))
+    return merged.join(makers, F.col("egm_description_best") == F.col("made"), "left").select(
+        "bus_date", F.col("venue_code_best").alias("venue_code"), F.col("egm_description_best").alias("egm_description"), "manufacturer", "fp",
+        *[F.col(f"latest.{c}") for c in MEASURE_COLUMNS], F.col("latest.ingested_at"), "source_rows",
+    )

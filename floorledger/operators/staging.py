@@ -19,8 +19,8 @@ from floorledger.functions.numbers import (
 from floorledger.schema import NATURAL_KEY, STAGING_COLUMNS, WATERMARK_FLOOR
 
 
-def to_staging(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Project raw text rows to the nine typed staging columns.
+def to_staging(raw: DataFrame, strict: bool = True, beside: tuple[Column, ...] = ()) -> DataFrame:
+    """Project raw text rows to the nine typed staging columns, and those in ``beside``.
 
     With ``strict`` a non-NULL text that does not parse fails the query when the column is
     evaluated (a write of all columns always evaluates it); otherwise it becomes NULL.
@@ -43,9 +43,16 @@ def to_staging(raw: DataFrame, strict: bool = True) -> DataFrame:
         money["gmp_sum"].alias("gmp_sum"),
         games.alias("games_played_sum"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        *beside,
     )
 
 
+def is_unparsable() -> Column:
+    """Whether a raw row holds a date or number text that does not parse."""
+    parsed = {"bus_date": parse_date, "turnover_sum": parse_money, "gmp_sum": parse_money, "games_played_sum": parse_games}
+    return F.greatest(*[F.col(c).isNotNull() & parse(F.col(c)).isNull() for c, parse in parsed.items()])
+
+
 def watermark_value(staging: DataFrame) -> Column:
     """Aggregate expression: latest staged load time, or the floor for an empty table."""
     return F.coalesce(F.max("ingested_at"), F.lit(WATERMARK_FLOOR).cast("timestamp_ntz"))

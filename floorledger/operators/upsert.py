@@ -11,13 +11,12 @@ loading the files one by one, with one shuffle on the key instead of one table r
 per file.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorledger.schema import NATURAL_KEY, RAW_COLUMNS, REQUIRED_COLUMNS
 
 
-
 def load_order():
     """Sort key of a landed file: arrival time, then file id."""
     return F.struct("arrived_at", "file_id")
@@ -64,21 +63,38 @@ def per_file_inserts(versions: DataFrame) -> DataFrame:
     )
 
 
-def running_total(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Running sum of ``value`` in (arrived_at, file_id) order, as a two-level prefix sum.
+def replaced_and_written(target: DataFrame, records: DataFrame, figures: dict[str, Column], overwrite: bool = False) -> DataFrame:
+    """Each row that records write, with figures of it and of the stored rows it replaces.
 
-    Rows are summed within their arrival day first (one window partition per day), then
-    each day adds the totals of all earlier days (a window over the per-day totals), so no
-    single task sorts every file.
+    ``records`` holds the eight text columns plus file_id and arrived_at. Adds the structs
+    ``written`` and ``replaced`` of the given figures, which are summed over stored rows that
+    share a key; ``replaced`` is NULL for a new key. Records of files older than the stored
+    row write nothing, unless ``overwrite`` is set.
+    """
+    key = list(NATURAL_KEY)
+    sent = records.select(*key, "file_id", "arrived_at", F.lit(None).cast("timestamp_ntz").alias("stored_at"), F.struct(*[c.alias(n) for n, c in figures.items()]).alias("written"))
+    stored = target.join(records.select(*key).distinct(), key, "left_semi").groupBy(*key)
+    stored = stored.agg(F.max("ingested_at").cast("timestamp_ntz").alias("stored_at"), *[F.sum(c).alias(n) for n, c in figures.items()])
+    stored = stored.select(*key, F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("timestamp_ntz").alias("arrived_at"), "stored_at", F.struct(*figures).alias("written"))
+    by_key = Window.partitionBy(*key)
+    versions = sent.unionByName(stored).withColumn("stored_at", F.max("stored_at").over(by_key))
+    if not overwrite:
+        versions = versions.where(F.col("arrived_at").isNull() | F.col("stored_at").isNull() | (F.col("arrived_at") >= F.col("stored_at")))
+    in_order = by_key.orderBy(F.col("arrived_at").asc_nulls_first(), F.col("file_id").asc_nulls_first())
+    return versions.withColumn("replaced", F.lag("written").over(in_order)).where("file_id is not null")
+
+
+def running_totals(df: DataFrame, totals: dict[str, str]) -> DataFrame:
+    """Running sums in (arrived_at, file_id) order, as a two-level prefix sum.
+
+    ``totals`` names the column of each sum and the value it sums up. Rows are summed within
+    their arrival day first (one window partition per day), then each day adds the totals of
+    all earlier days (a window over the per-day totals), so no single task sorts every file.
     """
-    day = F.to_date("arrived_at")
     within = Window.partitionBy("__day").orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, 0)
-    rows = df.withColumn("__day", day).withColumn("__in_day", F.sum(value).over(within))
-    days = rows.groupBy("__day").agg(F.sum(value).alias("__day_total"))
     before = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("__prior", F.coalesce(F.sum("__day_total").over(before), F.lit(0)))
-    return (
-        rows.join(days.select("__day", "__prior"), "__day")
-        .withColumn(out, F.col("__prior") + F.col("__in_day"))
-        .drop("__day", "__in_day", "__prior")
-    )
+    rows = df.withColumn("__day", F.to_date("arrived_at"))
+    days = rows.groupBy("__day").agg(*[F.sum(value).alias(out) for out, value in totals.items()])
+    days = days.select(F.col("__day").alias("__of_day"), *[F.coalesce(F.sum(out).over(before), F.lit(0)).alias(f"__before_{out}") for out in totals])
+    rows = rows.withColumns({f"__in_{out}": F.sum(value).over(within) for out, value in totals.items()}).join(days, F.col("__day") == F.col("__of_day"))
+    return rows.select(*df.columns, *[(F.col(f"__before_{out}") + F.col(f"__in_{out}")).alias(out) for out in totals])

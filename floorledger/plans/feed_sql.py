@@ -53,7 +53,7 @@ def _pick(col: str) -> str:
 FEED_BASE = f"""
 WITH hdr AS (
   SELECT file_id, file_name, arrived_at, header_columns,
-         list_filter({_REQUIRED}, lambda c: NOT list_contains(header_columns, c)) AS missing_columns,
+         list_filter({_REQUIRED}, lambda c: NOT coalesce(list_contains(header_columns, c), false)) AS missing_columns,
          CAST(len(header_columns) AS INTEGER) AS header_fields
   FROM (SELECT *, list_transform({_fields("CASE WHEN starts_with(header, chr(65279)) THEN header[2:] ELSE header END")},
                                  lambda y: regexp_replace(y, '^\\s+|\\s+$', '', 'g')) AS header_columns

@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floorledger.functions.dates import parse_date
+from floorledger.functions.numbers import parse_games, parse_money
+from floorledger.operators.checks import RAW_CHECKS
 from floorledger.operators.upsert import (
     final_rows,
     ordered_versions,
     per_file_inserts,
-    running_total,
+    replaced_and_written,
+    running_totals,
     stored_keys_among,
     upsert,
 )
@@ -75,7 +79,7 @@ def _land_outcomes(wh: Warehouse, outcomes: DataFrame) -> str:
     return path
 
 
-def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, base: dict | None, loads: list, rows: int, before_commit=None) -> None:
+def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, base: dict | None, loads: list, rows: int, before_commit=None, failures: dict | None = None) -> None:
     """Replace the touched raw months and record the outcomes, in one commit.
 
     The outcome rows were written to a data folder of their own first; the raw commit
@@ -90,9 +94,46 @@ def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, bas
     meta["loaded_through"] = max([*loads, *([through] if through else [])], default=None)
     meta["rows"] = int(rows)
     meta["outcomes"] = list(meta.get("outcomes") or []) + [outcome_path]
+    meta.update(failures or {})
     wh.raw.replace_partitions(merged, months, meta, before_commit, base)
 
 
+def keep_failure_counts(wh: Warehouse) -> None:
+    """Count the raw table's check failures once; every load then keeps the counts current."""
+    counts = wh.raw.read().agg(*[F.count_if(c.violation()) for c in RAW_CHECKS]).first()
+    wh.raw.commit_meta({**wh.raw.meta(), "check_failures": list(counts), "check_changes": []})
+
+
+def _failures_after(wh: Warehouse, base: dict | None, current: DataFrame, files: DataFrame, sent: DataFrame, overwrite: bool = False) -> dict:
+    """New commit metadata on check failures, from the rows that ``files`` replace and write.
+
+    Empty unless the table keeps its counts. One row per file and check is written beside the
+    load's outcomes: failing rows removed and added, and the count after that file.
+    """
+    meta = (base or {}).get("meta") or {}
+    if "check_failures" not in meta:
+        return {}
+    numbers = range(len(RAW_CHECKS))
+    figures = {f"c{i}": RAW_CHECKS[i].violation().cast("bigint") for i in numbers}
+    rows = replaced_and_written(current, sent, figures, overwrite)
+    sums = [F.sum(F.coalesce(f"{side}.c{i}", F.lit(0))).alias(f"{side}_{i}") for i in numbers for side in ("replaced", "written")]
+    per_file = files.select("file_id", "arrived_at").join(rows.groupBy("file_id").agg(*sums), "file_id", "left").fillna(0)
+    per_file = running_totals(per_file.withColumns({f"net_{i}": F.col(f"written_{i}") - F.col(f"replaced_{i}") for i in numbers}), {f"after_{i}": f"net_{i}" for i in numbers})
+    of_check = [
+        F.struct(
+            F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"), F.col(f"replaced_{i}").alias("removed"),
+            F.col(f"written_{i}").alias("added"), (F.lit(meta["check_failures"][i]) + F.col(f"after_{i}")).cast("bigint").alias("failures"),
+        )
+        for i, c in enumerate(RAW_CHECKS)
+    ]
+    path = f"_check_changes/{uuid.uuid4().hex}"
+    per_file.select("file_id", F.inline(F.array(*of_check))).write.parquet(f"{wh.raw.root}/{path}")
+    net = wh.spark.read.parquet(f"{wh.raw.root}/{path}").groupBy("check_name", "column_name").agg(F.sum(F.col("added") - F.col("removed")))
+    net = {(r[0], r[1]): r[2] for r in net.collect()}
+    after = [n + net.get((c.check_name, c.column_name), 0) for n, c in zip(meta["check_failures"], RAW_CHECKS)]
+    return {"check_failures": after, "check_changes": [*meta["check_changes"], path]}
+
+
 def load_log(wh: Warehouse) -> DataFrame:
     """Outcome of every file load committed to the raw table, in commit order."""
     paths = wh.raw.meta().get("outcomes") or []
@@ -158,7 +199,9 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
             LOAD_LOG_SCHEMA,
         )
         path = _land_outcomes(wh, outcome)
-        _commit_raw(wh, upsert(current, batch), months, path, base, [_order_key(stamp, file_id)], before + inserted, before_commit)
+        sent = batch.withColumns({"file_id": F.lit(file_id).cast("bigint"), "arrived_at": F.col("ingested_at")})
+        failures = _failures_after(wh, base, current, one, sent, overwrite=True)
+        _commit_raw(wh, upsert(current, batch), months, path, base, [_order_key(stamp, file_id)], before + inserted, before_commit, failures)
     finally:
         wh.raw.delete_own_folder(scratch)
     return stats
@@ -190,7 +233,7 @@ def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed:
     outcomes = files.select("file_id", "file_name", "arrived_at").join(verdicts, "file_id")
     outcomes = outcomes.join(counts.select("file_id", "inserted"), "file_id", "left")
     loaded_ins = F.when(F.col("accepted"), F.coalesce("inserted", F.lit(0))).otherwise(F.lit(0))
-    outcomes = running_total(outcomes.withColumn("__ins", loaded_ins), "__ins", "__cum")
+    outcomes = running_totals(outcomes.withColumn("__ins", loaded_ins), {"__cum": "__ins"})
     outcomes = outcomes.select(
         "file_id",
         "file_name",
@@ -205,14 +248,22 @@ def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed:
     return outcomes, final_rows(versions)
 
 
+def judge_whole_files(files: DataFrame, records: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """A verdict on each file, and the parsed records of the accepted ones."""
+    feed.acceptance(files, records).write.parquet(f"{scratch}/verdicts")
+    verdicts = files.sparkSession.read.parquet(f"{scratch}/verdicts")
+    accepted = verdicts.where("accepted").select("file_id")
+    return verdicts, feed.parse_feed_records(files, records, keep_context=True).join(accepted, "file_id", "left_semi")
+
+
 @_retrying
-def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_commit=None) -> DataFrame:
+def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_commit=None, judge=judge_whole_files) -> DataFrame:
     """Apply all landed files not yet applied, in arrival order, as one raw commit.
 
     A file may turn up after later ones: its rows then give way to rows that a later file
     has stored, so the table ends the same however the files were split into calls.
 
-    The verdicts and the parsed records of accepted files are computed once and pinned
+    ``judge`` tells which files and records to load. Its verdicts and records are computed once and pinned
     in a scratch copy (dropped at the end), so later steps do not parse again. Only the
     raw months that the files touch are read and rewritten. Returns the outcome of each
     file applied in this call.
@@ -225,10 +276,7 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
     todo_records = records.join(todo.select("file_id"), "file_id", "left_semi")
     scratch = f"{wh.root}/_scratch/pending-{uuid.uuid4().hex}"
     try:
-        feed.acceptance(todo, todo_records).write.parquet(f"{scratch}/verdicts")
-        verdicts = spark.read.parquet(f"{scratch}/verdicts")
-        accepted = verdicts.where("accepted").select("file_id")
-        parsed = feed.parse_feed_records(todo, todo_records, keep_context=True).join(accepted, "file_id", "left_semi")
+        verdicts, parsed = judge(todo, todo_records, scratch)
         parsed.select("file_id", "arrived_at", *REQUIRED_COLUMNS).withColumn("__month", raw_month()).write.parquet(
             f"{scratch}/parsed"
         )
@@ -242,7 +290,8 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
         merged = current.join(finals.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti").unionByName(finals)
         path = _land_outcomes(wh, outcomes)
         added = spark.read.parquet(f"{wh.raw.root}/{path}").agg(F.sum("inserted")).first()[0] or 0
-        _commit_raw(wh, merged, months, path, manifest, loads, base + added, before_commit)
+        failures = _failures_after(wh, manifest, current, todo, parsed)
+        _commit_raw(wh, merged, months, path, manifest, loads, base + added, before_commit, failures)
     finally:
         wh.raw.delete_own_folder(scratch)
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{wh.raw.root}/{path}")
@@ -371,3 +420,36 @@ def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
         *[c for v in values for c in (F.col(f"old_{v}"), F.col(v).alias(f"new_{v}"))],
         changed.alias("changed"),
     )
+
+
+def restatements_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and business day: rows added and replaced, and how the day's sums changed."""
+    files, records = feed_files(spark, folder), feed_records(spark, folder)
+    accepted = feed.acceptance(files, records).where("accepted").select("file_id")
+    sent = feed.parse_feed_records(files, records, keep_context=True).join(accepted, "file_id", "left_semi")
+    figures = {
+        "turnover": F.coalesce(parse_money(F.col("turnover_sum")), F.lit(0)).cast("decimal(38,6)"),
+        "revenue": F.coalesce(parse_money(F.col("gmp_sum")), F.lit(0)).cast("decimal(38,6)"),
+        "games": F.coalesce(parse_games(F.col("games_played_sum")), F.lit(0).cast("bigint")),
+    }
+    rows = replaced_and_written(machine_days(spark, folder), sent, figures).withColumn("bus_date", parse_date(F.col("bus_date")))
+    changes = [F.sum(F.col(f"written.{n}") - F.coalesce(f"replaced.{n}", F.lit(0))).cast("bigint" if n == "games" else "decimal(38,6)").alias(f"{n}_change") for n in figures]
+    return rows.where("bus_date is not null").groupBy("file_id", "bus_date").agg(
+        F.count_if(F.col("replaced").isNull()).alias("new_rows"), F.count("replaced").alias("replaced_rows"), *changes
+    )
+
+
+def raw_checks_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table's check failures after each landed file, kept current from the rows it changed."""
+    wh = warehouse_from_folder(spark, folder, "raw_checks_incremental")
+    keep_failure_counts(wh)
+    load_pending(wh, feed_files(spark, folder), feed_records(spark, folder))
+    return check_history(wh)
+
+
+def check_history(wh: Warehouse) -> DataFrame:
+    """Failures of each raw check after each file loaded since the counts are kept."""
+    schema = "file_id bigint, check_name string, column_name string, removed bigint, added bigint, failures bigint"
+    paths = [f"{wh.raw.root}/{p}" for p in wh.raw.meta().get("check_changes") or []]
+    history = wh.spark.read.schema(schema).parquet(*paths) if paths else wh.spark.createDataFrame([], schema)
+    return history.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("ERROR"))

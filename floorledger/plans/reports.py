@@ -135,3 +135,11 @@ def raw_column_profile(spark, folder):
 
 def date_spelling_collisions(spark, folder):
     return profiling.date_spelling_collisions(machine_days(spark, folder))
+
+
+def machine_outage_losses(spark, folder):
+    return analytics.machine_outage_losses(staging_rows(spark, folder))
+
+
+def conformed_machine_days(spark, folder):
+    return profiling.conformed_machine_days(machine_days(spark, folder))

@@ -89,12 +89,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, raw_namespace: str = "raw"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.raw_namespace = raw_namespace
         self.raw = VersionedTable(spark, f"{self.root}/{raw_namespace}/egm_performance", RAW_SCHEMA, raw_month())
         self.staging = VersionedTable(
             spark, f"{self.root}/analytics_staging/stg_egm_performance", STAGING_SCHEMA, staging_month()
         )
         self.marts = {
-            name: VersionedTable(spark, f"{self.root}/analytics_marts/{name}", schema)
+            name: VersionedTable(spark, f"{self.root}/analytics_marts/{name}", schema, staging_month() if "bus_date" in schema.names else None)
             for name, schema in MART_SCHEMAS.items()
         }
         self.quarantine = VersionedTable(spark, f"{self.root}/{raw_namespace}/quarantine", QUARANTINE_SCHEMA)
+        self.unparsed = VersionedTable(spark, f"{self.root}/{raw_namespace}/unparsed", RAW_SCHEMA, raw_month())

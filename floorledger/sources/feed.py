@@ -26,7 +26,8 @@ def file_headers(feed_files: DataFrame) -> DataFrame:
     names = header_names(F.col("header"))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     with_names = feed_files.withColumn("header_columns", names)
-    missing = F.filter(required, lambda c: ~F.array_contains(F.col("header_columns"), c))
+    # A file without a header line lacks every column.
+    missing = F.filter(required, lambda c: ~F.coalesce(F.array_contains(F.col("header_columns"), c), F.lit(False)))
     return (
         with_names.withColumn("missing_columns", missing)
         .withColumn("header_ok", F.size("missing_columns") == 0)

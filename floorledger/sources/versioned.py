@@ -177,6 +177,22 @@ class VersionedTable:
         parts.update(landed)
         return self._commit(parts, meta, base)
 
+    def follow(self, source: VersionedTable, build) -> list[str]:
+        """Rebuild the partitions whose source partitions changed since the last call.
+
+        ``build`` makes this table's rows from the source's rows; both tables must be
+        partitioned alike. Returns the partitions rebuilt. The commit records what was read,
+        so a stop at any point, or a change to old partitions, is made up for by the next call.
+        """
+        base, seen = self.manifest(), source.manifest()
+        now = seen["parts"] if seen else {}
+        before = ((base or {}).get("meta") or {}).get("built_from") or dict.fromkeys(base["parts"] if base else [])
+        changed = sorted(k for k in {*now, *before} if k not in now or now[k] != before.get(k))
+        if changed:
+            rows = build(source.read(parts=changed, version=seen and seen["version"]))
+            self.replace_partitions(rows, changed, {"built_from": now}, base=base)
+        return changed
+
     def append(self, df: DataFrame, meta: dict | None = None) -> int:
         """Add rows as a new partition of an unpartitioned log table."""
         base = self.manifest()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorledger.plans.load import load_pending, seed_raw
+from floorledger.plans.stage import refresh_daily_summary
 from floorledger.plans.warehouse import Warehouse
 from floorledger.session import new_workspace
 from floorledger.sources import feed
@@ -50,15 +51,17 @@ def apply_file_batch(wh: Warehouse, files: DataFrame, records: DataFrame) -> Non
         wh.quarantine.append(rejected)
 
 
-def run_feed_stream(wh: Warehouse, stream: DataFrame, records: Callable[[], DataFrame], checkpoint: str):
+def run_feed_stream(wh: Warehouse, stream: DataFrame, records: Callable[[], DataFrame], checkpoint: str, after_batch: Callable[[Warehouse], object] | None = None):
     """Run the file stream until every available file is processed.
 
     ``records`` reads the record table; it is called in each micro-batch, so that it sees
-    records that landed since the stream began.
+    records that landed since the stream began. ``after_batch`` runs after each micro-batch.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_file_batch(wh, batch, records())
+        if after_batch is not None:
+            after_batch(wh)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
@@ -70,10 +73,10 @@ def run_feed_stream(wh: Warehouse, stream: DataFrame, records: Callable[[], Data
     return query
 
 
-def _streamed_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
+def _streamed_warehouse(spark: SparkSession, folder: str, label: str, after_batch=None) -> Warehouse:
     wh = Warehouse(spark, new_workspace(spark, label))
     seed_raw(wh, machine_days(spark, folder))
-    run_feed_stream(wh, landed_file_stream(spark, folder), lambda: feed_records(spark, folder), f"{wh.root}/_checkpoints/feed")
+    run_feed_stream(wh, landed_file_stream(spark, folder), lambda: feed_records(spark, folder), f"{wh.root}/_checkpoints/feed", after_batch)
     return wh
 
 
@@ -87,3 +90,8 @@ def stream_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed_warehouse(spark, folder, "stream_reject_quarantine").quarantine.read()
 
 
+def stream_files_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summary after the landed files have streamed through raw and staging."""
+    wh = _streamed_warehouse(spark, folder, "stream_files_to_marts", refresh_daily_summary)
+    refresh_daily_summary(wh)  # changes nothing unless no file has landed yet
+    return wh.marts["daily_summary"].read()
