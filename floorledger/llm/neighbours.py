@@ -8,10 +8,11 @@ vector. After each round the recall of links is audited: a fixed number of vecto
 with all others, and another tree round follows while more than a small share of their links is
 missing.
 
-Links are pairs with a cosine at or above the threshold. A list whose last entry is still a link
-is saturated: the vector may have more links than the list holds. Lists are then enlarged to the
-whole component that links connect: its members are compared in blocks, which counts links
-without writing pairs down.
+Links are pairs with a cosine at or above the threshold. A list full of links is saturated: the
+vector may have more links than the list holds, also to other components. Lists therefore leave
+out partners in the vector's own component, and the search is repeated with new trees until no
+list is saturated. At last the members of each component are compared in blocks, which counts
+links without writing pairs down.
 
 Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing and stay
 alone, as do vectors of another length than most. Cosines are worked out in double precision.
@@ -77,15 +78,15 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def _compare(invited: DataFrame, lists: int) -> DataFrame:
-    """Compare all rows (group, id, unit) of each group; of each id's neighbours keep the closest."""
+    """Compare all rows (group, id, component, unit) of each group; keep each id's closest in other components."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for starts, ends, rows in _groups(batches):
-            ids, units, found = rows.column(1).to_numpy(), _matrix(rows.column(2)), []
+            ids, components, units, found = rows.column(1).to_numpy(), rows.column(2).to_numpy(), _matrix(rows.column(3)), []
             for a, b in zip(starts, ends):
                 if b - a > 1:
                     cosines = units[a:b] @ units[a:b].T
-                    cosines[ids[a:b, None] == ids[None, a:b]] = -2
+                    cosines[components[a:b, None] == components[None, a:b]] = -2
                     size = min(lists, b - a - 1)
                     near = np.argpartition(-cosines, size - 1, axis=1)[:, :size]
                     close = np.take_along_axis(cosines, near, 1)
@@ -97,7 +98,7 @@ def _compare(invited: DataFrame, lists: int) -> DataFrame:
     # Large groups are cut into blocks along a hash, so that one group never fills a task.
     sizes = invited.groupBy("group").count().where(F.col("count") > _BLOCK)
     blocks = F.coalesce(F.ceil(F.col("count") / _BLOCK), F.lit(1))
-    dealt = invited.join(keep(sizes, "large"), "group", "left").select(F.xxhash64("group", F.pmod(F.xxhash64("id", "group"), blocks)).alias("group"), "id", "unit")
+    dealt = invited.join(keep(sizes, "large"), "group", "left").select(F.xxhash64("group", F.pmod(F.xxhash64("id", "group"), blocks)).alias("group"), "id", "component", "unit")
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(join, "a long, b long, cosine double")
 
 
@@ -107,26 +108,26 @@ def _closest(edges: DataFrame, lists: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= lists)
 
 
-def _trees(units: DataFrame, trees: int, seed: int) -> DataFrame:
+def _trees(members: DataFrame, trees: int, seed: int) -> DataFrame:
     """Each vector once for every tree, in the group of those on the same side of all its planes."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = _matrix(batch.column(1))
+                x = _matrix(batch.column(2))
                 for tree in range(trees):
                     planes = np.random.default_rng([seed, tree]).normal(size=(x.shape[1], _PLANES))
                     sides = (x @ planes > 0) @ (1 << np.arange(_PLANES)) + ((seed * trees + tree) << _PLANES)
-                    yield pa.RecordBatch.from_arrays([pa.array(sides, pa.int64()), batch.column(0), batch.column(1)], ["group", "id", "unit"])
+                    yield pa.RecordBatch.from_arrays([pa.array(sides, pa.int64()), *batch.columns], ["group", "id", "component", "unit"])
 
-    return units.mapInArrow(plant, "group long, id long, unit binary")
+    return members.mapInArrow(plant, "group long, id long, component long, unit binary")
 
 
-def _invited(graph: DataFrame, units: DataFrame) -> DataFrame:
+def _invited(graph: DataFrame, members: DataFrame) -> DataFrame:
     """For each vector a group of itself, its neighbours and those that list it."""
-    members = graph.select(F.col("a").alias("group"), F.col("b").alias("id"))
-    members = members.union(graph.select("b", "a")).union(units.select("id", "id")).distinct()
-    return members.join(units, "id").select("group", "id", "unit")
+    guests = graph.select(F.col("a").alias("group"), F.col("b").alias("id"))
+    guests = guests.union(graph.select("b", "a")).union(members.select("id", "id")).distinct()
+    return guests.join(members, "id").select("group", "id", "component", "unit")
 
 
 def _audit(units: DataFrame, threshold: float) -> DataFrame:
@@ -177,15 +178,18 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, lists: int = 10, tr
     units = _valid(vectors)
     sought = keep(_audit(units, threshold), "audited")
     expected = sought.count()
-    graph = None
+    members, links = units.select("id", F.col("id").alias("component"), "unit"), None
     for turn in range(max_rounds):
-        planted = _compare(_trees(units, trees, turn), lists)
-        graph = keep(_closest(planted if graph is None else planted.union(graph.select("a", "b", "cosine")), lists), "graph")
-        graph = keep(_closest(_compare(_invited(graph, units), lists).union(graph.select("a", "b", "cosine")), lists), "graph")
-        components = connected_components(graph.where(F.col("cosine") >= threshold))
+        graph = keep(_closest(_compare(_trees(members, trees, turn), lists), lists), "graph")
+        graph = keep(_closest(_compare(_invited(graph, members), lists).union(graph.select("a", "b", "cosine")), lists), "graph")
+        found = graph.where(F.col("cosine") >= threshold)
+        components = connected_components(found.select("a", "b") if links is None else found.select("a", "b").union(links))
+        links = components.select("id", "component")
         ends = [components.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b")]
-        if sought.join(ends[0], "a").join(ends[1], "b").where("of_a = of_b").count() >= recall * expected:
+        seen = sought.join(ends[0], "a").join(ends[1], "b").where("of_a = of_b").count()
+        if seen >= recall * expected and found.where(F.col("place") == lists).isEmpty():
             break
+        members = units.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "unit")
     counts = _count_links(components.join(units, "id").select("component", "id", "unit"), threshold)
     found = components.join(counts, "id").select("id", "component", "n_links")
     every = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))

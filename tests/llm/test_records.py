@@ -24,6 +24,31 @@ def test_events_fold_into_messages(spark):
     assert chat.conversation_digests(events.where("false")).count() == 0
 
 
+def _brute_force(x):
+    """Number of links and component of each row."""
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.9
+    np.fill_diagonal(links, False)
+    component = np.arange(len(x))
+    for _ in range(len(x)):
+        component = np.minimum(component, np.where(links, component, len(x)).min(axis=1))
+    return {i: (int(links[i].sum()), int(component[i])) for i in range(len(x))}
+
+
+def _linked(spark, x, **settings):
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    return {r.vec_id: (r.n_links, r.component_id) for r in neighbours.link_vectors(vectors, **settings).collect()}
+
+
+def test_links_between_groups_larger_than_a_list(spark):
+    rng = np.random.default_rng(5)
+    centers = np.zeros((2, 16))
+    centers[:, 0], centers[1, 1] = (1, 0.92), np.sqrt(1 - 0.92**2)
+    x = np.repeat(centers, 20, axis=0) + 0.005 * rng.normal(size=(40, 16))
+    expected = _brute_force(x)
+    assert {component for _, component in expected.values()} == {0} and _linked(spark, x) == expected
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 16))
