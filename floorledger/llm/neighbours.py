@@ -1,12 +1,15 @@
 """Near-duplicate vectors by NN-descent.
 
-A first neighbour graph comes from random hyperplane trees: vectors on the same side of a dozen
-planes are compared with each other, in blocks of bounded size. NN-descent then refines it: each
-vector invites its neighbours and those it is a neighbour of, and all invited are compared, so
-that neighbours of neighbours become neighbours. Every round keeps the closest few of each
-vector. After each round the recall of links is audited: a fixed number of vectors is compared
-with all others, and another tree round follows while more than a small share of their links is
-missing.
+A first neighbour graph comes from random hyperplane trees: vectors on the same side of all planes
+are compared with each other, and crowded places get more planes until a group fits a block.
+NN-descent then refines the graph: each vector invites its neighbours and those it is a neighbour
+of, and all invited are compared, so that neighbours of neighbours become neighbours. Every round
+keeps the closest few of each vector.
+
+Rounds go on until recall is high enough by two measures. Some vectors are compared with all
+others, and their links must have been found. Where links are rare that says little, so for
+vectors without a link the chance that the trees would have shown one, had it been there, is
+worked out from the number of planes around them. If either stays too low, an error is raised.
 
 Links are pairs with a cosine at or above the threshold. A list full of links is saturated: the
 vector may have more links than the list holds, also to other components. Lists therefore leave
@@ -31,8 +34,14 @@ from floorledger.llm.components import connected_components
 from floorledger.llm.tables import keep, read
 
 _BLOCK = 256
-_PLANES = 10
+#: Crowded groups get so many planes at a time, up to so many times. What then still shares a side is so close that it
+#: is linked throughout, and any block of it shows that.
+_MORE_PLANES = 2
+_TIMES = 14
+#: Vectors compared with all others: at first, and at most while they have fewer links than are needed to judge.
 _AUDITED = 200
+_MOST_AUDITED = 3200
+_ENOUGH_LINKS = 200
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -108,19 +117,27 @@ def _closest(edges: DataFrame, lists: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= lists)
 
 
-def _trees(members: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Each vector once for every tree, in the group of those on the same side of all its planes."""
+def _trees(members: DataFrame, planes: int, trees: int, turn: int) -> DataFrame:
+    """For every tree and id its group, those on the same side of all planes, and the number of planes."""
+    most = planes + _MORE_PLANES * _TIMES
 
-    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = _matrix(batch.column(2))
-                for tree in range(trees):
-                    planes = np.random.default_rng([seed, tree]).normal(size=(x.shape[1], _PLANES))
-                    sides = (x @ planes > 0) @ (1 << np.arange(_PLANES)) + ((seed * trees + tree) << _PLANES)
-                    yield pa.RecordBatch.from_arrays([pa.array(sides, pa.int64()), *batch.columns], ["group", "id", "component", "unit"])
-
-    return members.mapInArrow(plant, "group long, id long, component long, unit binary")
+                x = _matrix(batch.column(1))
+                for tree in range(turn * trees, (turn + 1) * trees):
+                    normals = np.random.default_rng(tree).normal(size=(x.shape[1], most))
+                    sides = (x @ normals > 0) @ (1 << np.arange(most))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), tree)), batch.column(0), pa.array(sides)], ["tree", "id", "sides"])
+
+    group = F.expr("xxhash64(tree, planes, sides & (shiftleft(1L, planes) - 1))").alias("group")
+    placed = keep(members.select("id", "unit").mapInArrow(place, "tree long, id long, sides long"), "sides")
+    steps = F.sequence(F.lit(planes), F.lit(most - _MORE_PLANES), F.lit(_MORE_PLANES))
+    levels = placed.withColumn("planes", F.explode(steps)).select("tree", "id", group)
+    crowded = keep(levels.groupBy("group").count().where(F.col("count") > _BLOCK).select("group"), "crowded")
+    deeper = levels.join(crowded, "group").groupBy("tree", "id").agg((F.count("*") * _MORE_PLANES).alias("more"))
+    depth = (F.lit(planes) + F.coalesce("more", F.lit(0))).cast("int")
+    return placed.join(deeper, ["tree", "id"], "left").withColumn("planes", depth).select(group, "id", "planes")
 
 
 def _invited(graph: DataFrame, members: DataFrame) -> DataFrame:
@@ -130,9 +147,18 @@ def _invited(graph: DataFrame, members: DataFrame) -> DataFrame:
     return guests.join(members, "id").select("group", "id", "component", "unit")
 
 
-def _audit(units: DataFrame, threshold: float) -> DataFrame:
-    """All links of a fixed number of vectors, which are compared with every other."""
-    some = units.orderBy(F.xxhash64("id")).limit(_AUDITED).collect()
+def _audit(units: DataFrame, threshold: float, total: int) -> DataFrame:
+    """All links of some vectors, which are compared with every other; more of them where links are rare."""
+    size = _AUDITED
+    while True:
+        links = keep(_all_links(units, threshold, size), "audited")
+        if size >= min(total, _MOST_AUDITED) or links.count() >= _ENOUGH_LINKS:
+            return links
+        size *= 4
+
+
+def _all_links(units: DataFrame, threshold: float, size: int) -> DataFrame:
+    some = units.orderBy(F.xxhash64("id")).limit(size).collect()
     ids, chosen = np.array([r.id for r in some], np.int64), np.array([np.frombuffer(r.unit, "<f8") for r in some])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,23 +199,37 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, lists: int = 10, trees: int = 8, recall: float = 0.99, max_rounds: int = 6) -> DataFrame:
-    """vec_id, n_links and component_id of every row with columns vec_id and embedding."""
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, lists: int = 10, trees: int = 8, recall: float = 0.99, max_rounds: int = 40) -> DataFrame:
+    """vec_id, n_links and component_id of every row with columns vec_id and embedding.
+
+    Raises RuntimeError if ``max_rounds`` rounds don't reach the ``recall`` of links.
+    """
     units = _valid(vectors)
-    sought = keep(_audit(units, threshold), "audited")
+    total = units.count()
+    sought = _audit(units, threshold, total)
     expected = sought.count()
-    members, links = units.select("id", F.col("id").alias("component"), "unit"), None
+    planes = (total // _BLOCK).bit_length()
+    same_side = 1 - float(np.arccos(threshold)) / np.pi  # of one plane, for two vectors that just link
+    members, links, missed = units.select("id", F.col("id").alias("component"), "unit"), None, None
     for turn in range(max_rounds):
-        graph = keep(_closest(_compare(_trees(members, trees, turn), lists), lists), "graph")
+        placed = keep(_trees(units, planes, trees, turn), "placed")
+        planted = placed.join(members, "id").select("group", "id", "component", "unit")
+        graph = keep(_closest(_compare(planted, lists), lists), "graph")
         graph = keep(_closest(_compare(_invited(graph, members), lists).union(graph.select("a", "b", "cosine")), lists), "graph")
         found = graph.where(F.col("cosine") >= threshold)
         components = connected_components(found.select("a", "b") if links is None else found.select("a", "b").union(links))
         links = components.select("id", "component")
         ends = [components.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b")]
         seen = sought.join(ends[0], "a").join(ends[1], "b").where("of_a = of_b").count()
-        if seen >= recall * expected and found.where(F.col("place") == lists).isEmpty():
+
+        chances = placed.select("id", F.log1p(-F.pow(F.lit(same_side), "planes")).alias("missed"))
+        missed = keep((chances if missed is None else chances.union(missed)).groupBy("id").agg(F.sum("missed").alias("missed")), "missed")
+        unseen = missed.join(components, "id", "left_anti").agg(F.avg(F.exp("missed"))).first()[0] or 0.0
+        if seen >= recall * expected and unseen <= 1 - recall and found.where(F.col("place") == lists).isEmpty():
             break
         members = units.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "unit")
+    else:
+        raise RuntimeError(f"links not found well enough in {max_rounds} rounds: {seen} of {expected} audited ones, {unseen:.1%} of lone ones would be missed")
     counts = _count_links(components.join(units, "id").select("component", "id", "unit"), threshold)
     found = components.join(counts, "id").select("id", "component", "n_links")
     every = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))

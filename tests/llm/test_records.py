@@ -1,6 +1,7 @@
 """Chat logs and vectors: made-up rows, with repeated, null and damaged ones."""
 
 import numpy as np
+import pytest
 
 from floorledger.llm import chat, neighbours
 
@@ -49,6 +50,11 @@ def test_links_between_groups_larger_than_a_list(spark):
     assert {component for _, component in expected.values()} == {0} and _linked(spark, x) == expected
 
 
+def test_too_short_a_search_for_links_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="1 rounds"):
+        _linked(spark, np.random.default_rng(6).normal(size=(600, 16)), trees=1, max_rounds=1)
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 16))
