@@ -105,27 +105,28 @@ def _terms(text: str | None) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for n in _PREFIXES for w in words if len(w) > n}
 
 
-def _document_counts(docs: DataFrame, known: frozenset[str] | None = None) -> DataFrame:
-    """In how many texts each term occurs; with ``known``, only those and whole words they begin."""
+def _document_counts(sample: DataFrame) -> DataFrame:
+    """In how many toxic and in how many clean texts each term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch.column(0):
-                terms = _terms(text.as_py())
-                found.update(terms if known is None else {t for t in terms if t in known or any(t[: n + 1] in known for n in _PREFIXES)})
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["term", "n"])
+            found: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+            for text, toxic in zip(batch.column(0), batch.column(1)):
+                found[toxic.as_py()].update(_terms(text.as_py()))
+            terms = list(found[0] | found[1])
+            counts = [pa.array([found[toxic][t] for t in terms], pa.int64()) for toxic in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *counts], ["term", "toxic", "clean"])
 
-    return docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = sample.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 20_000) -> Lexicon:
+def learn(labelled: DataFrame, max_documents: int = 20_000) -> Lexicon:
     """Fit a lexicon to columns doc_id, text and toxic (0 or 1; other rows are left out).
 
-    About ``max_documents`` rows are used, chosen by a hash of doc_id. A term enters if toxic
-    texts hold it far more often than chance allows; of the candidates, the ``max_terms`` most
-    frequent are weighed. Words that begin like a term but mostly occur in clean texts become
-    exceptions.
+    About ``max_documents`` rows are used, chosen by a hash of doc_id. Every term enters that
+    toxic texts hold far more often than chance allows, however rare it is. Words that begin like
+    a term but mostly occur in clean texts become exceptions.
     """
     labelled = labelled.where(F.col("toxic").isin(0, 1))
     fraction = min(1.0, max_documents / max(labelled.select("doc_id", "toxic").count(), 1))
@@ -135,23 +136,18 @@ def learn(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 20_
     if not toxic or not clean:
         return Lexicon()
     rate = toxic / (toxic + clean)
-    least = math.ceil(_MIN_EVIDENCE / -math.log(rate))
-    in_toxic = dict(
-        tuple(r)
-        for r in _document_counts(sample.where("toxic = 1")).where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(max_terms).collect()
-    )
-    in_clean = _document_counts(sample.where("toxic = 0"), frozenset(in_toxic)).where(F.col("n") >= 2).orderBy(F.desc("n"), "term")
-    in_clean = dict(tuple(r) for r in in_clean.limit(10 * max_terms).collect())
+    counts = keep(_document_counts(sample).where("toxic > 0 or clean > 1"), "terms")
+    pure = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    against = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - pure) / (1 - rate))).otherwise(0.0)
+    telling = counts.where("toxic > 0").where((pure >= _MIN_PURITY) & (F.col("toxic") * F.log(pure / rate) + against >= _MIN_EVIDENCE))
     lexicon = Lexicon()
-    for term, n in in_toxic.items():
-        others = in_clean.get(term, 0)
-        pure = n / (n + others)
-        evidence = n * math.log(pure / rate) + (others * math.log((1 - pure) / (1 - rate)) if others else 0)
-        if pure >= _MIN_PURITY and evidence >= _MIN_EVIDENCE:
-            lexicon.weights[term] = math.log((n + 0.5) / (toxic + 1)) - math.log((others + 0.5) / (clean + 1))
-    begins = tuple(t for t in lexicon.weights if not t.endswith(" "))
-    innocent = (t for t, n in in_clean.items() if t.endswith(" ") and t not in lexicon.weights and t.startswith(begins) and n > 2 * in_toxic.get(t, 0))
-    lexicon.exceptions += tuple(innocent) if begins else ()
+    for r in telling.orderBy("term").collect():
+        lexicon.weights[r.term] = math.log((r.toxic + 0.5) / (toxic + 1)) - math.log((r.clean + 0.5) / (clean + 1))
+    begins = telling.where(~F.col("term").endswith(" ")).select(F.col("term").alias("begin"))
+    innocent = counts.where(F.col("term").endswith(" ") & (F.col("clean") > 1) & (F.col("clean") > 2 * F.col("toxic")))
+    innocent = innocent.select("term", F.explode(F.array(*(F.substring("term", 1, n + 1) for n in _PREFIXES))).alias("begin"))
+    excused = innocent.join(begins, "begin").select("term").distinct().orderBy("term").collect()
+    lexicon.exceptions += tuple(r.term for r in excused if r.term not in lexicon.weights)
     return _calibrate(lexicon, sample)
 
 

@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floorledger.llm import bpe, language, merkle, minhash, mixing, pii, substrings, toxicity
+from floorledger.llm import bpe, language, merkle, minhash, mixing, pii, substrings, tagger, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, key string, node string, id string, copies string"
@@ -119,6 +120,14 @@ def test_toxicity_is_learnt_and_folded(spark, odd):
     assert toxicity.learn(labelled.where("false")).weights == toxicity.Lexicon().weights
 
 
+def test_rare_insults_are_learnt_among_many_common_words(spark):
+    rng = random.Random(8)
+    common = " ".join("".join(rng.choices("abdefghiklmnoprstuvz", k=9)) for _ in range(7000))
+    texts = [(i, "grobnik" if i % 5 == 0 and i < 40 else "") for i in range(150)]
+    labelled = _documents(spark, texts).withColumn("text", F.concat_ws(" ", "text", F.lit(common))).withColumn("toxic", (F.col("doc_id") % 5 == 0).cast("int"))
+    assert " grobnik " in toxicity.learn(labelled).weights
+
+
 def test_languages_are_told_apart(spark, odd):
     # Two made-up languages with different syllables.
     speak = lambda seed, parts: " ".join("".join(random.Random(f"{seed}-{i}").choices(parts, k=3)) for i in range(25))
