@@ -4,9 +4,10 @@ Exact patterns find the usual notations. A character tagger (bidirectional LSTM
 transitions), trained on labelled spans, adds others, such as ``name [at] host dot org``,
 grouped card numbers with dots or national phone numbers. Every span of these kinds holds a
 digit, an at sign or the word "at" or "dot" written as one, so the tagger reads overlapping
-windows around each of those, wherever they stand in a text. Spans cut off by a window's edge
-are left to its neighbour; of spans that overlap, the one with the greatest lead stays. An
-added span must not touch an exact one and must hold as many digits or words as its kind needs.
+windows around each of those, wherever they stand in a text. Scores of overlapping windows are
+added up and each connected stretch is decoded once, so spans may cross the edges of windows. A
+span that reaches the end of its stretch goes on to the end of the word. An added span must not
+touch an exact one and must hold as many digits or words as its kind needs.
 
 Positions count code points; ends are exclusive. Null and empty texts hold no spans.
 """
@@ -37,6 +38,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]|[\[(]\s?at\s?[\])]|\bdot\b", re.IGNORECASE)
+_WORD_START, _WORD_END = re.compile(r"\S*"), re.compile(r"\S*\Z")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 _WINDOW = 64
@@ -105,30 +107,67 @@ def _plausible(kind: str, text: str) -> bool:
     return 9 <= len(digits) <= 15 and len(re.findall(r"[0-9]+", text)) >= 3
 
 
-def add_spans(texts: list[str], exact: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
-    """Exact spans of each text together with those that the tagger adds, by kind and start."""
-    places = [(i, at) for i, text in enumerate(texts) for at in _windows(text)]
-    found: dict[int, list[tuple[float, Span]]] = {}
+def _stretches(texts: list[str]) -> Iterator[list[tuple[int, int, list[int]]]]:
+    """Text, start and windows of each stretch that overlapping windows cover, some 1024 windows at a time."""
+    some: list[tuple[int, int, list[int]]] = []
+    count = 0
+    for i, text in enumerate(texts):
+        for at in _windows(text):
+            if some and some[-1][0] == i and at < some[-1][2][-1] + _WINDOW:
+                some[-1][2].append(at)
+            else:
+                if count >= 1024:
+                    yield some
+                    some, count = [], 0
+                some.append((i, at, [at]))
+            count += 1
+    if some:
+        yield some
+
+
+def _tags(texts: list[str], stretches: list[tuple[int, int, list[int]]], tagger: Tagger) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Text, start and tags of each stretch."""
+    sizes = [min(windows[-1] + _WINDOW, len(texts[i])) - start for i, start, windows in stretches]
+    firsts = np.cumsum([0, *(size + _WINDOW for size in sizes)])  # gaps take what windows read past the end of a text
+    places = [(i, at, first + at - start) for (i, start, windows), first in zip(stretches, firsts) for at in windows]
+    total, weights = np.zeros((firsts[-1], tagger.tags), np.float32), np.zeros((firsts[-1], 1), np.float32)
+    steps = np.arange(_WINDOW)
+    trust = np.minimum(steps + 1, _WINDOW - steps)[:, None].astype(np.float32)  # scores near an edge know less of the text
     for first in range(0, len(places), 1024):
         some = places[first : first + 1024]
         x = np.full((len(some), _WINDOW), PAD, np.uint8)
-        for row, (i, at) in zip(x, some):
+        for row, (i, at, _) in zip(x, some):
             part = symbols(texts[i][at : at + _WINDOW])
             row[: len(part)] = part
-        tags, leads = tagger.tag(x)
-        for k in np.flatnonzero(tags.any(axis=1)):
-            i, at = some[k]
-            for tag, start, end in spans_of(tags[k]):
-                cut = (start == 0 and at > 0) or (end == _WINDOW and at + end < len(texts[i]))
-                inner = texts[i][at + start : at + end]
-                start, end = at + start + len(inner) - len(inner.lstrip()), at + start + len(inner.rstrip())
-                if not cut and _plausible(KINDS[tag - 1], texts[i][start:end]):
-                    found.setdefault(i, []).append((float(leads[k].sum()), (KINDS[tag - 1], start, end)))
+        scores, spots = tagger.scores(x) * trust, np.array([spot for _, _, spot in some])[:, None] + steps
+        for turn in (0, 1):  # windows overlap only with the next one
+            total[spots[turn::2]] += scores[turn::2]
+            weights[spots[turn::2]] += trust
+    breaks = np.ones(len(total), bool)
+    for first, size in zip(firsts, sizes):
+        breaks[first : first + size] = False
+    tags = tagger.decode(total / np.maximum(weights, 1), breaks)
+    for (i, start, _), first, size in zip(stretches, firsts, sizes):
+        yield i, start, tags[first : first + size]
+
+
+def add_spans(texts: list[str], exact: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
+    """Exact spans of each text together with those that the tagger adds, by kind and start."""
     out = [list(spans) for spans in exact]
-    for i, candidates in found.items():
-        for _, span in sorted(candidates, key=lambda c: (-c[0], c[1][1:])):
-            if all(span[2] <= start or end <= span[1] for _, start, end in out[i]):
-                out[i].append(span)
+    for stretches in _stretches(texts):
+        for i, first, tags in _tags(texts, stretches, tagger):
+            text = texts[i]
+            for tag, start, end in spans_of(tags) if tags.any() else ():
+                begins, ends = start == 0, end == len(tags)
+                start, end = first + start, first + end
+                if begins:
+                    start -= len(_WORD_END.search(text, max(0, start - _WINDOW), start)[0])
+                if ends:
+                    end = _WORD_START.match(text, end, end + _WINDOW).end()
+                inner = text[start:end]
+                start, end = start + len(inner) - len(inner.lstrip()), start + len(inner.rstrip())
+                if _plausible(KINDS[tag - 1], text[start:end]) and all(end <= a or b <= start for _, a, b in out[i]):
+                    out[i].append((KINDS[tag - 1], start, end))
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in out]
 
 

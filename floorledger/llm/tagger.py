@@ -121,20 +121,37 @@ class Tagger:
                     self.weights[k] -= np.float32(rate * (1 - step / (steps + 1))) * scaled.astype(np.float32)
         return self
 
-    def tag(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best tag sequence of each window (one per row), and how far each tag leads over outside."""
-        scores, moves = self._scores(x.T)[1], self.weights["next"]
-        best, came = scores[0], np.zeros((x.shape[1], len(x), self.tags), np.int8)
-        for t in range(1, len(scores)):
-            options = best[:, :, None] + moves
-            came[t] = options.argmax(axis=1)
-            best = options.max(axis=1) + scores[t]
-        tags = np.zeros(x.shape, np.int8)
-        tags[:, -1] = best.argmax(axis=1)
-        for t in range(len(scores) - 1, 0, -1):
-            tags[:, t - 1] = came[t][np.arange(len(x)), tags[:, t]]
-        lead = np.take_along_axis(scores, tags.T[..., None].astype(int), 2)[..., 0] - scores[..., 0]
-        return tags, lead.T
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """Score of every tag at each step of each window (one per row)."""
+        return self._scores(x.T)[1].transpose(1, 0, 2)
+
+    def decode(self, scores: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+        """Best tags of texts laid end to end, given each character's scores; ``breaks`` marks the gaps between texts.
+
+        Where outside leads by more than moves between tags can make up for, it is certain. The runs
+        between such places don't depend on each other and are decoded side by side.
+        """
+        moves = self.weights["next"]
+        certain = breaks | (scores[:, 0] - scores[:, 1:].max(axis=1) > 2 * np.ptp(moves))
+        edges = np.flatnonzero(np.diff(~certain, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        order = np.argsort(starts - ends, kind="stable")
+        starts, ends = starts[order], ends[order]
+        tags, came = np.zeros(len(scores), np.int8), np.zeros(scores.shape, np.int8)
+        outside = lambda at: np.where(((at < 0) | (at >= len(scores)) | breaks[np.clip(at, 0, len(scores) - 1)])[:, None], 0, 1)
+        best = scores[starts] + outside(starts - 1) * moves[0]
+        sizes = ends - starts
+        live = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")  # runs longer than each step
+        for t, n in enumerate(live[1:], 1):
+            options = best[:n, :, None] + moves
+            came[starts[:n] + t] = options.argmax(axis=1)
+            best[:n] = options.max(axis=1) + scores[starts[:n] + t]
+        last = (best + outside(ends) * moves[:, 0]).argmax(axis=1)
+        for t in range(len(live) - 1, -1, -1):
+            at = starts[: live[t]] + t
+            tags[at] = last[: live[t]]
+            last[: live[t]] = came[at, last[: live[t]]]
+        return tags
 
 
 def spans_of(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -109,6 +109,19 @@ def test_personal_data_keeps_exact_spans_and_adds_others(spark, odd):
     assert masked.startswith("é write [EMAIL] or [PHONE], from 10.0.0.256 [IP] card [CARD]")
 
 
+def test_personal_data_may_cross_window_edges():
+    class Marks(tagger.Tagger):
+        """Takes all but bars for parts of an address."""
+
+        def scores(self, x):
+            return np.where((x == tagger.OTHER)[..., None], [9, 0, 0, 0, 0], [0, 9, 0, 0, 0]).astype(np.float32)
+
+    # Made-up addresses.
+    for value in ("firstname.lastname [at] university [dot] edu", "a.very.long.first.name.and.last.name.of.someone [at] university [dot] edu"):
+        text = "|" * 70 + " " + value + " " + "|" * 70
+        assert pii.add_spans(["", text], [[], []], Marks(4)) == [[], [("email", 71, 71 + len(value))]]
+
+
 def test_toxicity_is_learnt_and_folded(spark, odd):
     texts = [(i, f"{_prose(i, 30)} {'grobnik' if i % 5 == 0 else ''} {_prose(i + 900, 20)}") for i in range(1000, 1400)]
     labelled = _documents(spark, texts).withColumn("toxic", (F.col("doc_id") % 5 == 0).cast("int"))
