@@ -16,12 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorledger.llm.tables import in_fold, read, share
+from floorledger.llm.tables import in_fold, keep, read, share
 
 UNKNOWN = "und"
+#: What each language may use for learning, however many there are.
+LEAST_DOCUMENTS = 100
+LEAST_WORDS = 1000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST = 5
 _BACKOFF = 0.5
@@ -89,23 +92,38 @@ def _relative(counts: dict[str, np.ndarray], columns: int) -> np.ndarray:
     return table - table.mean(axis=1, keepdims=True)
 
 
+def _even_share(sizes: list[int], total: int) -> float:
+    """The most that each may take of ``total`` if small ones leave what they don't need to the others."""
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) >= total:
+            return total / (len(sizes) - i)
+        total -= size
+    return max(sizes, default=0)
+
+
 def train(labelled: DataFrame, max_documents: int = 10_000, max_words: int = 60_000) -> WordModel:
     """Learn from columns doc_id, text and lang; rows without a language or text are left out.
 
-    About ``max_documents`` rows are used, chosen by a hash of doc_id, and the
-    ``max_words`` most frequent pairs of language and word.
+    About ``max_documents`` rows are used, chosen by a hash of doc_id, and ``max_words`` pairs of
+    language and word, the most frequent of each language. Languages share both evenly, so that
+    large ones don't crowd out small ones; with very many languages, each still gets LEAST_DOCUMENTS
+    and LEAST_WORDS.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    total = labelled.count()
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    sizes = keep(labelled.groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    found = [r["size"] for r in sizes.collect()]
+    each = max(_even_share(found, max_documents), LEAST_DOCUMENTS)
     words = (
-        labelled.where(share("doc_id", min(1.0, max_documents / max(total, 1))))
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(share("doc_id", F.least(F.lit(1.0), each / F.col("size"))))
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .orderBy(F.desc("count"), "lang", "word")
-        .limit(max_words)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+        .orderBy("place", "lang")
+        .limit(max(max_words, LEAST_WORDS * len(found)))
     )
-    return WordModel([tuple(r) for r in words.collect()])
+    return WordModel([tuple(r) for r in words.select("lang", "word", "count").collect()])
 
 
 def identify(docs: DataFrame, model: WordModel) -> DataFrame:

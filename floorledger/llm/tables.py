@@ -27,6 +27,6 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
-def share(key: str, fraction: float) -> Column:
+def share(key: str, fraction: float | Column) -> Column:
     """A fixed pseudo-random share of the rows, chosen by the hash of ``key``."""
-    return F.pmod(F.xxhash64(F.lit("share"), F.col(key)), F.lit(1 << 30)) < int(fraction * (1 << 30)) + 1
+    return F.pmod(F.xxhash64(F.lit("share"), F.col(key)), F.lit(1 << 30)) <= fraction * (1 << 30)

@@ -153,6 +153,12 @@ def test_languages_are_told_apart(spark, odd):
     assert language.train(_documents(spark, [])).predict("text") == ("und", 0.0)
 
 
+def test_small_languages_keep_their_words(spark):
+    texts = [(i, _prose(i, 400)) for i in range(30)] + [(30, "vasara ziema rudens")]
+    model = language.train(_documents(spark, texts, lang={i: "aa" if i < 30 else "bb" for i, _ in texts}), max_words=8)
+    assert model.predict("rudens vasara")[0] == "bb"
+
+
 def test_mix_meets_its_targets(spark, odd):
     source = {i: [None, "a", "b", "é"][i % 4] for i in range(15)}
     rows = mixing.mix_sources(_documents(spark, odd, source=source)).collect()
