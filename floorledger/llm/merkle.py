@@ -1,7 +1,9 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and clauses.
 
 Sections end at a blank line, paragraphs at a line end, clauses after a punctuation mark that
-white space follows. A clause's node is the hash of its text, any other node the hash of its
+white space follows. Long clauses, such as prose in scripts without spaces, are cut further at places
+that depend only on the characters around them, so that an edit leaves the other pieces as they are.
+A piece's node is the hash of its text, any other node the hash of its
 children's, so two texts are equal exactly when their roots are. A fingerprint writes the tree
 down: the root, then a short form of every leaf, with a dot between paragraphs and a slash
 between sections. Two fingerprints are compared from the top; only branches that differ are
@@ -13,30 +15,66 @@ A null text has the fingerprint of an empty one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floorledger.llm.words import shingles
+
 _SECTION = re.compile(r"\n[^\S\n]*\n")
 _CLAUSE = re.compile(r"(?<=[.,;:!?])\s+")
 _LEAF = 8
+#: Clauses of so many characters are cut: after each run of _RUN characters whose hash is the least of all within _AROUND.
+_LONG = 30
+_RUN = 4
+_AROUND = 24
+#: Pieces without such a place, as in repeated characters, end after so many characters.
+_LONGEST = 128
+
+
+def _places(text: str) -> list[int]:
+    """Where long clauses are cut."""
+    if len(text) < _LONG:
+        return []
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    hashes = shingles(codes, _RUN)
+    least = np.pad(hashes, _AROUND, constant_values=np.iinfo(np.uint64).max)
+    for step in (1, 2, 4, 8, 8):  # the least of 2, 4, 8, 16 and 24 neighbours
+        least = np.minimum(least[:-step], least[step:])
+    return (np.flatnonzero((hashes < least[: len(hashes)]) & (hashes <= least[_AROUND + 1 :])) + _RUN).tolist()
+
+
+def _pieces(clause: str, at: int, places: list[int]) -> list[str]:
+    """A clause that starts at ``at``, cut at those of the places that lie inside."""
+    pieces, start = [], 0
+    for place in [*places[bisect_right(places, at) : bisect_left(places, at + len(clause))], at + len(clause)]:
+        pieces += [clause[a : min(a + _LONGEST, place - at)] for a in range(start, place - at, _LONGEST)]
+        start = place - at
+    return pieces
 
 
 def fingerprint_text(text: str | None) -> str:
     """The tree of one text, written down."""
-    digest, top, sections = xxhash.xxh3_128_hexdigest, [], []
-    for section in _SECTION.split(text or ""):
+    text = text or ""
+    digest, top, sections, places, at = xxhash.xxh3_128_hexdigest, [], [], _places(text), 0
+    for section in _SECTION.split(text):
         inner, paragraphs = [], []
         for paragraph in section.split("\n"):
-            leaves = [digest(clause) for clause in _CLAUSE.split(paragraph)]
+            leaves = []
+            for clause in _CLAUSE.split(paragraph):
+                at = text.index(clause, at)
+                leaves += map(digest, _pieces(clause, at, places) if len(clause) >= _LONG else (clause,))
+                at += len(clause)
             inner.append(digest("".join(leaves) + digest(paragraph)))
             paragraphs.append("".join([leaf[:_LEAF] for leaf in leaves]))
         top.append(digest("".join(inner) + digest(section)))
         sections.append(".".join(paragraphs))
-    return digest("".join(top) + digest(text or "")) + ":" + "/".join(sections)
+    return digest("".join(top) + digest(text)) + ":" + "/".join(sections)
 
 
 def _leaves(paragraph: str) -> list[str]:

@@ -190,6 +190,13 @@ def test_fingerprints_compare_and_locate_edits(spark, odd):
     assert len({merkle.fingerprint_text(t) for _, t in odd}) == len({t or "" for _, t in odd})
 
 
+def test_fingerprints_of_a_single_clause_locate_edits():
+    for text in (_prose(1, 60), "".join(chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(400))):
+        middle = len(text) // 2
+        edited = text[:middle] + "changed" + text[middle + 3 :]
+        assert 0.5 < merkle.likeness_of(*map(merkle.fingerprint_text, (text, edited))) < 1
+
+
 def test_pipeline_runs_on_a_data_folder(spark, data_root):
     import corpus_pipeline
 
