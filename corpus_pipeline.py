@@ -21,11 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_texts(docs, lexicon).where(F.col("score") < TOXIC).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add the column ``row_key``, which tells rows apart also where doc_id is null or repeated; written, so that it stays."""
+    return keep(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates; rows without a doc_id stay."""
-    classes = minhash.near_duplicates(docs)
-    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """Keep one row of each class of near-duplicates: that with the lowest doc_id, if any has one."""
+    rows = with_row_keys(docs)
+    classes = minhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = rows.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,10 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document that the mix takes in part is kept whole.
     """
-    taken = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("copies"))
-    taken = taken.select(F.col("doc_id").alias("taken_id"), "copies")
-    repeated = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    rows = with_row_keys(docs)
+    taken = mixing.mix_sources(rows, key="row_key").where("taken > 0").select("row_key", F.ceil(F.col("taken") / F.col("size")).alias("row_copies"))
+    repeated = rows.join(taken, "row_key")
+    return repeated.withColumn("row_copy", F.explode(F.sequence(F.lit(1).cast("long"), "row_copies"))).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

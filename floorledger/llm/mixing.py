@@ -45,10 +45,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
     return levels.select("source", "source_size", F.least("most", F.coalesce(level * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, max_epochs: float = 2, seed: int = 0) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken words of each row of ``docs``."""
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, max_epochs: float = 2, seed: int = 0, key: str = "doc_id") -> DataFrame:
+    """``key``, source, size, source_size, target and taken words of each row of ``docs``.
+
+    ``key`` names a column that tells rows apart where doc_id may be null or repeated.
+    """
     order = F.xxhash64(F.lit(seed), "doc_id", "source", "size")
-    sized = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
+    sized = docs.select(*dict.fromkeys(("doc_id", key)), "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
     sized = keep(sized.withColumn("draw", order).withColumn("slot", F.pmod("draw", F.lit(_SLOTS))), "sized")
 
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
@@ -57,14 +60,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget:
     before = F.sum("slot_size").over(Window.partitionBy("source").orderBy("slot")) - F.col("slot_size")
     slots = slots.select(F.col("source").alias("in_source"), F.col("slot").alias("in_slot"), before.alias("before"))
 
-    in_slot = Window.partitionBy("source", "slot").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_slot = Window.partitionBy("source", "slot").orderBy("draw", "doc_id", key).rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("earlier", F.coalesce(F.sum("size").over(in_slot), F.lit(0)))
     placed = placed.join(slots, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("slot") == F.col("in_slot")))
     placed = placed.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     missing = F.round(F.col("target") - whole * F.col("source_size")).cast("long") - F.col("before") - F.col("earlier")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least("size", missing))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select(key, "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,6 +197,16 @@ def test_fingerprints_of_a_single_clause_locate_edits():
         assert 0.5 < merkle.likeness_of(*map(merkle.fingerprint_text, (text, edited))) < 1
 
 
+def test_pipeline_keeps_rows_without_an_id_and_drops_rows_loaded_twice(spark, data_root):
+    import corpus_pipeline
+
+    texts = [(None, _prose(1, 50)), (1, _prose(2, 50)), (1, _prose(2, 50)), (2, _prose(3, 50))]
+    docs = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, texts), data_root)
+    assert sorted(r.text for r in docs.collect()) == sorted({t for _, t in texts})
+    mixed = corpus_pipeline.mix_sources(spark, docs, data_root)
+    assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} == {None, 1, 2}
+
+
 def test_pipeline_runs_on_a_data_folder(spark, data_root):
     import corpus_pipeline
 
