@@ -88,7 +88,7 @@ def _windows(text: str) -> list[int]:
     """Where windows start, so that each anchor has its surroundings in one of them."""
     starts, covered = [], 0
     for m in _ANCHOR.finditer(text):
-        if m.start() + _REACH > covered:
+        if covered < min(len(text), m.start() + _REACH):
             at = max(0, m.start() - _REACH, covered - _STRIDE if starts and m.start() - _REACH < covered else 0)
             starts.append(at)
             covered = at + _WINDOW

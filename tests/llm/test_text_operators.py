@@ -120,6 +120,7 @@ def test_personal_data_may_cross_window_edges():
     for value in ("firstname.lastname [at] university [dot] edu", "a.very.long.first.name.and.last.name.of.someone [at] university [dot] edu"):
         text = "|" * 70 + " " + value + " " + "|" * 70
         assert pii.add_spans(["", text], [[], []], Marks(4)) == [[], [("email", 71, 71 + len(value))]]
+    assert pii.add_spans(["|" * 20 + "0" + "|" * 9 + "0"], [[]], Marks(4)) == [[]]  # ends within the first window
 
 
 def test_toxicity_is_learnt_and_folded(spark, odd):
