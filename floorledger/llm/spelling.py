@@ -39,14 +39,18 @@ def one_edit_apart(a: str, b: str) -> bool:
         a, b = b, a
     if len(b) - len(a) > 1 or a == b:
         return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    at = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        at += 1
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
-def build_trie(words: list[tuple], level: int = 0) -> dict | list:
+def build_trie(words: list[tuple[tuple[int, ...], str, int]], level: int = 0) -> dict | list:
     """Nodes map a letter's count to the next level's node; few words, or words alike in all counts, are a leaf.
 
-    ``words`` holds tuples of counts, word, number, and the word's first and last letters.
+    ``words`` holds tuples of counts, word and number.
     """
     if len(words) <= _LEAF_WORDS or level > len(_LETTERS):
         return [entry[1:] for entry in words]
@@ -61,27 +65,24 @@ def near_words(trie: dict | list, word: str) -> Iterator[tuple[str, int]]:
 
     The first count that differs is then a surplus, so a deficit can only follow one.
     """
-    counts, (first, last) = letter_counts(word), _ends(word)
+    counts, half = letter_counts(word), len(word) // 2
+    first, last = word[:half], word[half:]
     open_nodes = [(trie, 0, 1, 0)]
     while open_nodes:
         node, level, surplus, deficit = open_nodes.pop()
-        if type(node) is list:
-            for other, n, its_first, its_last in node:
-                # One edit leaves one end of a word of six or more letters as it was.
-                if (its_first == first or its_last == last) and one_edit_apart(word, other) and (letter_counts(other), other) > (counts, word):
-                    yield other, n
-            continue
-        count = counts[level]
-        if count in node:
-            open_nodes.append((node[count], level + 1, surplus, deficit))
-        if surplus and count + 1 in node:
-            open_nodes.append((node[count + 1], level + 1, 0, 1))
-        if deficit and count - 1 in node:
-            open_nodes.append((node[count - 1], level + 1, 0, 0))
-
-
-def _ends(word: str) -> tuple[str, str]:
-    return word[:3], word[-3:]
+        while type(node) is dict:
+            count = counts[level]
+            level += 1
+            if surplus:
+                if count + 1 in node:
+                    open_nodes.append((node[count + 1], level, 0, 1))
+            elif deficit and count - 1 in node:
+                open_nodes.append((node[count - 1], level, 0, 0))
+            node = node.get(count)
+        for other, n in node or ():
+            # One edit leaves one half of the word as it was.
+            if (other.startswith(first) or other.endswith(last)) and one_edit_apart(word, other) and (letter_counts(other), other) > (counts, word):
+                yield other, n
 
 
 class _Tally(dict):
@@ -106,7 +107,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cell, stored, trie, of_stored = at, [], None, _Tally()
         words = zip(rows.column("word").to_pylist(), rows.column("n").to_pylist())
         if not passes:
-            stored += [(letter_counts(word), word, n, *_ends(word)) for word, n in words]
+            stored += [(letter_counts(word), word, n) for word, n in words]
         elif stored:
             trie = trie or build_trie(stored)
             of_passing = _Tally()
@@ -170,8 +171,6 @@ def spelling_variants(words: DataFrame, least_length: int = 7, least_count: int
     frequent. The root is the last word that forms lead to, the word itself if it has no form. Words
     shorter or rarer than the limits, and nulls, are left out.
     """
-    if least_length < 6:
-        raise ValueError("words of fewer than six characters can't be looked up")
     counts = words.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
     counts = keep(counts, "words")
     joined = counts.join(_near(counts), "word", "left")
