@@ -14,7 +14,7 @@ per file.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorledger.schema import NATURAL_KEY, RAW_COLUMNS, REQUIRED_COLUMNS
+from floorledger.schema import NATURAL_KEY, REQUIRED_COLUMNS
 
 
 def load_order():
@@ -25,7 +25,7 @@ def load_order():
 def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Target rows whose key the batch does not send, plus every batch row."""
     kept = target.join(batch.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti")
-    return kept.select(*RAW_COLUMNS).unionByName(batch.select(*RAW_COLUMNS))
+    return kept.unionByName(batch.select(*target.columns))
 
 
 def stored_keys_among(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def ordered_versions(target: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def final_rows(versions: DataFrame) -> DataFrame:
-    """The row each key ends with: values of its last sender, stamped with that load time."""
+    """The row each key ends with: values of its last sender, stamped with that load time and file."""
     last = versions.where("is_last")
-    return last.select(*REQUIRED_COLUMNS, F.col("arrived_at").cast("timestamp_ntz").alias("ingested_at"))
+    return last.select(*REQUIRED_COLUMNS, F.col("arrived_at").cast("timestamp_ntz").alias("ingested_at"), "file_id")
 
 
 def per_file_inserts(versions: DataFrame) -> DataFrame:
@@ -69,17 +69,19 @@ def replaced_and_written(target: DataFrame, records: DataFrame, figures: dict[st
     ``records`` holds the eight text columns plus file_id and arrived_at. Adds the structs
     ``written`` and ``replaced`` of the given figures, which are summed over stored rows that
     share a key; ``replaced`` is NULL for a new key. Records of files older than the stored
-    row write nothing, unless ``overwrite`` is set.
+    row's write nothing, unless ``overwrite`` is set.
     """
     key = list(NATURAL_KEY)
-    sent = records.select(*key, "file_id", "arrived_at", F.lit(None).cast("timestamp_ntz").alias("stored_at"), F.struct(*[c.alias(n) for n, c in figures.items()]).alias("written"))
+    no_file = F.lit(None).cast("bigint")
+    load = F.struct(F.col("ingested_at").cast("timestamp_ntz").alias("arrived_at"), (F.col("file_id") if "file_id" in target.columns else no_file).alias("file_id"))
+    sent = records.select(*key, "file_id", "arrived_at", F.lit(None).cast("struct<arrived_at:timestamp_ntz,file_id:bigint>").alias("stored_at"), F.struct(*[c.alias(n) for n, c in figures.items()]).alias("written"))
     stored = target.join(records.select(*key).distinct(), key, "left_semi").groupBy(*key)
-    stored = stored.agg(F.max("ingested_at").cast("timestamp_ntz").alias("stored_at"), *[F.sum(c).alias(n) for n, c in figures.items()])
-    stored = stored.select(*key, F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("timestamp_ntz").alias("arrived_at"), "stored_at", F.struct(*figures).alias("written"))
+    stored = stored.agg(F.max(load).alias("stored_at"), *[F.sum(c).alias(n) for n, c in figures.items()])
+    stored = stored.select(*key, no_file.alias("file_id"), F.lit(None).cast("timestamp_ntz").alias("arrived_at"), "stored_at", F.struct(*figures).alias("written"))
     by_key = Window.partitionBy(*key)
     versions = sent.unionByName(stored).withColumn("stored_at", F.max("stored_at").over(by_key))
     if not overwrite:
-        versions = versions.where(F.col("arrived_at").isNull() | F.col("stored_at").isNull() | (F.col("arrived_at") >= F.col("stored_at")))
+        versions = versions.where(F.col("arrived_at").isNull() | F.col("stored_at").isNull() | (load_order() >= F.col("stored_at")))
     in_order = by_key.orderBy(F.col("arrived_at").asc_nulls_first(), F.col("file_id").asc_nulls_first())
     return versions.withColumn("replaced", F.lag("written").over(in_order)).where("file_id is not null")
 

@@ -51,7 +51,8 @@ class RejectedFile(ValueError):
     """A landed file failed acceptance; nothing was written."""
 
 
-def _order_key(arrived_at, file_id) -> list:
+def order_key(arrived_at, file_id) -> list:
+    """A landed file's place in the order of loading, as kept in commit metadata."""
     return [str(arrived_at), int(file_id)]
 
 
@@ -85,11 +86,11 @@ def _commit_raw(wh: Warehouse, merged: DataFrame, months, outcome_path: str, bas
     The outcome rows were written to a data folder of their own first; the raw commit
     names that folder, so outcomes become visible exactly when the rows do. ``base`` is the
     manifest the rows were worked out from and ``loads`` the order keys of the files applied;
-    times of files that came after later ones are listed, so that staging can find their rows.
+    files that came after later ones are listed, so that staging can find their rows.
     """
     meta = dict((base or {}).get("meta") or {})
     through = meta.get("loaded_through")
-    late = sorted({at for at, file_id in loads if through and [at, file_id] < through})
+    late = sorted(load for load in loads if through and load < through)
     meta["late_loads"] = list(meta.get("late_loads") or []) + late
     meta["loaded_through"] = max([*loads, *([through] if through else [])], default=None)
     meta["rows"] = int(rows)
@@ -173,10 +174,11 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
     mine = records.where(F.col("file_id") == F.lit(file_id))
     verdict = feed.acceptance(one, mine).first()
     if not verdict["accepted"]:
-        raise RejectedFile(f"file {file_id} rejected: {verdict['reason']}")
+        missing = feed.file_headers(one).first()["missing_columns"] if verdict["reason"] == "missing_columns" else []
+        raise RejectedFile(f"file {file_id} rejected: {' '.join([verdict['reason'], *missing])}")
     stamp = info["arrived_at"] if load_time is None else load_time
     parsed = feed.parse_feed_records(one, mine).select(*REQUIRED_COLUMNS)
-    batch_rows = parsed.withColumn("ingested_at", F.lit(stamp).cast("timestamp_ntz"))
+    batch_rows = parsed.withColumns({"ingested_at": F.lit(stamp).cast("timestamp_ntz"), "file_id": F.lit(file_id).cast("bigint")})
 
     scratch = f"{wh.root}/_scratch/load-{file_id}-{uuid.uuid4().hex}"
     batch_rows.write.parquet(scratch)
@@ -185,7 +187,7 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
         shape = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set(raw_month()).alias("months")).first()
         csv_rows, months = int(shape["n"]), sorted(shape["months"])
         base = wh.raw.manifest()
-        current = wh.raw.read(parts=months, version=base and base["version"])
+        current = wh.raw.read(parts=months, version=base and base["version"], inner=True)
         inserted = csv_rows - stored_keys_among(current, batch).count()
         before = raw_row_count(wh, base)
         stats = {
@@ -195,13 +197,13 @@ def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int,
             "total_in_table": before + inserted,
         }
         outcome = spark.createDataFrame(
-            [(int(file_id), info["file_name"], info["arrived_at"], "loaded", None, csv_rows, inserted, csv_rows - inserted, before + inserted)],
+            [(int(file_id), info["file_name"], info["arrived_at"], "loaded", None, csv_rows, inserted, csv_rows - inserted, before + inserted, None)],
             LOAD_LOG_SCHEMA,
         )
         path = _land_outcomes(wh, outcome)
-        sent = batch.withColumns({"file_id": F.lit(file_id).cast("bigint"), "arrived_at": F.col("ingested_at")})
+        sent = batch.withColumn("arrived_at", F.col("ingested_at"))
         failures = _failures_after(wh, base, current, one, sent, overwrite=True)
-        _commit_raw(wh, upsert(current, batch), months, path, base, [_order_key(stamp, file_id)], before + inserted, before_commit, failures)
+        _commit_raw(wh, upsert(current, batch), months, path, base, [order_key(stamp, file_id)], before + inserted, before_commit, failures)
     finally:
         wh.raw.delete_own_folder(scratch)
     return stats
@@ -213,9 +215,10 @@ def pending_files(wh: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def _without_stale(finals: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows to write, less those whose key already holds a row from a later load."""
-    stored = current.select(*NATURAL_KEY, F.col("ingested_at").alias("stored_at"))
-    newer = finals.select(*NATURAL_KEY, F.col("ingested_at").alias("sent_at")).join(stored, list(NATURAL_KEY)).where("stored_at > sent_at")
+    """Rows to write, less those whose key already holds a row from a later load; file ids decide between equal times."""
+    load = F.struct("ingested_at", "file_id")
+    stored = current.select(*NATURAL_KEY, load.alias("stored_at"))
+    newer = finals.select(*NATURAL_KEY, load.alias("sent_at")).join(stored, list(NATURAL_KEY)).where("stored_at > sent_at")
     return finals.join(newer.select(*NATURAL_KEY), list(NATURAL_KEY), "left_anti")
 
 
@@ -230,7 +233,7 @@ def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed:
     """
     versions = ordered_versions(raw, parsed.select("file_id", "arrived_at", *REQUIRED_COLUMNS))
     counts = per_file_inserts(versions)
-    outcomes = files.select("file_id", "file_name", "arrived_at").join(verdicts, "file_id")
+    outcomes = feed.file_headers(files).select("file_id", "file_name", "arrived_at", "missing_columns").join(verdicts, "file_id")
     outcomes = outcomes.join(counts.select("file_id", "inserted"), "file_id", "left")
     loaded_ins = F.when(F.col("accepted"), F.coalesce("inserted", F.lit(0))).otherwise(F.lit(0))
     outcomes = running_totals(outcomes.withColumn("__ins", loaded_ins), {"__cum": "__ins"})
@@ -244,6 +247,7 @@ def plan_in_order(raw: DataFrame, files: DataFrame, verdicts: DataFrame, parsed:
         F.when(F.col("accepted"), F.col("__ins")).cast("bigint").alias("inserted"),
         F.when(F.col("accepted"), F.col("data_rows") - F.col("__ins")).cast("bigint").alias("updated"),
         F.when(F.col("accepted"), F.lit(base_rows) + F.col("__cum")).cast("bigint").alias("total_in_table"),
+        F.when(F.col("reason") == "missing_columns", F.array_join("missing_columns", ",")).alias("missing_columns"),
     )
     return outcomes, final_rows(versions)
 
@@ -270,7 +274,7 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
     """
     spark = wh.spark
     todo = pending_files(wh, files)
-    loads = [_order_key(*r) for r in todo.select("arrived_at", "file_id").collect()]
+    loads = [order_key(*r) for r in todo.select("arrived_at", "file_id").collect()]
     if not loads:
         return spark.createDataFrame([], LOAD_LOG_SCHEMA)
     todo_records = records.join(todo.select("file_id"), "file_id", "left_semi")
@@ -283,7 +287,7 @@ def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_com
         parsed = spark.read.parquet(f"{scratch}/parsed")
         months = sorted(r[0] for r in parsed.select("__month").distinct().collect())
         manifest = wh.raw.manifest()
-        current = wh.raw.read(parts=months, version=manifest and manifest["version"])
+        current = wh.raw.read(parts=months, version=manifest and manifest["version"], inner=True)
         base = raw_row_count(wh, manifest)
         outcomes, finals = plan_in_order(current, todo, verdicts, parsed.drop("__month"), base)
         finals = _without_stale(finals, current)

@@ -58,6 +58,18 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("inserted", T.LongType()),
         T.StructField("updated", T.LongType()),
         T.StructField("total_in_table", T.LongType()),
+        T.StructField("missing_columns", T.StringType()),
+    ]
+)
+
+GATE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("step_no", T.IntegerType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("errors", T.IntegerType()),
+        T.StructField("warnings", T.IntegerType()),
     ]
 )
 
@@ -90,7 +102,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_namespace = raw_namespace
-        self.raw = VersionedTable(spark, f"{self.root}/{raw_namespace}/egm_performance", RAW_SCHEMA, raw_month())
+        # Raw rows know their file, which decides between files that arrived at the same time.
+        of_file = T.StructField("file_id", T.LongType())
+        self.raw = VersionedTable(spark, f"{self.root}/{raw_namespace}/egm_performance", RAW_SCHEMA, raw_month(), (of_file,))
         self.staging = VersionedTable(
             spark, f"{self.root}/analytics_staging/stg_egm_performance", STAGING_SCHEMA, staging_month()
         )
@@ -99,4 +113,6 @@ class Warehouse:
             for name, schema in MART_SCHEMAS.items()
         }
         self.quarantine = VersionedTable(spark, f"{self.root}/{raw_namespace}/quarantine", QUARANTINE_SCHEMA)
+        self.blocking = VersionedTable(spark, f"{self.root}/{raw_namespace}/blocking", RAW_SCHEMA, raw_month())
+        self.gate_log = VersionedTable(spark, f"{self.root}/gate_log", GATE_LOG_SCHEMA)
         self.unparsed = VersionedTable(spark, f"{self.root}/{raw_namespace}/unparsed", RAW_SCHEMA, raw_month())

@@ -107,12 +107,14 @@ def duplicate_keys(parsed: DataFrame) -> DataFrame:
 def acceptance(feed_files: DataFrame, feed_records: DataFrame) -> DataFrame:
     """Whether each landed file may be loaded, and if not the first reason and its records.
 
-    Reasons, in order: ``extra_fields`` (a record longer than the header),
+    Reasons, in order: ``open_quote`` (the column ``unclosed``, if given, is set: a quote stays
+    open up to the end of the file), ``extra_fields`` (a record longer than the header),
     ``missing_columns``, ``null_key`` (a NULL key field), ``duplicate_key`` (a key on two
     records). Counting runs in two aggregation levels, first per file and key, then per
     file, so a file holding a large share of all records is still split over many tasks.
     """
-    headers = file_headers(feed_files).select("file_id", "header_ok", "header_fields")
+    unclosed = F.col("unclosed") if "unclosed" in feed_files.columns else F.lit(False)
+    headers = file_headers(feed_files).select("file_id", "header_ok", "header_fields", unclosed.alias("unclosed"))
     recs = map_required(records_with_headers(feed_files, feed_records))
     key_null = F.greatest(*[F.col(k).isNull() for k in NATURAL_KEY])
     per_key = recs.groupBy("file_id", *NATURAL_KEY).agg(
@@ -131,7 +133,8 @@ def acceptance(feed_files: DataFrame, feed_records: DataFrame) -> DataFrame:
         0, subset=["data_rows", "long_records", "null_key_records", "dup_records"]
     )
     reason = (
-        F.when(F.col("long_records") > 0, "extra_fields")
+        F.when(F.col("unclosed"), "open_quote")
+        .when(F.col("long_records") > 0, "extra_fields")
         .when(~F.col("header_ok"), "missing_columns")
         .when(F.col("null_key_records") > 0, "null_key")
         .when(F.col("dup_records") > 0, "duplicate_key")

@@ -80,10 +80,11 @@ class _Fs:
 class VersionedTable:
     """A Parquet table with an atomic commit log; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_of: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_of: Column | None = None, inner: tuple[T.StructField, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.stored = T.StructType([*schema.fields, *inner])
         self.part_of = part_of
         self._fs = _Fs(spark, self.root)
 
@@ -110,13 +111,17 @@ class VersionedTable:
         return {} if m is None else m.get("meta", {})
 
     # -- reading ------------------------------------------------------------------------
-    def read(self, parts=None, version: int | None = None) -> DataFrame:
-        """Rows of the current (or given) version, optionally only some partitions."""
+    def read(self, parts=None, version: int | None = None, inner: bool = False) -> DataFrame:
+        """Rows of the current (or given) version, optionally only some partitions.
+
+        ``inner`` adds the columns that the table keeps for its own upkeep.
+        """
+        schema = self.stored if inner else self.schema
         m = self.manifest(version)
         paths = [] if m is None else [p for k, p in sorted(m["parts"].items()) if parts is None or k in parts]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{p}" for p in paths])
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in paths])
 
     def partitions(self) -> list[str]:
         m = self.manifest()
@@ -130,7 +135,8 @@ class VersionedTable:
         write_id = uuid.uuid4().hex
         rel = f"data/{write_id}"
         part = self.part_of if self.part_of is not None else F.lit(WHOLE)
-        rows = df.select(*self.schema.fieldNames()).withColumn(PART, part)
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.stored.fields[len(self.schema) :] if f.name not in df.columns]
+        rows = df.select(*[c for c in self.stored.names if c in df.columns], *missing).withColumn(PART, part)
         # Few files per partition, none too large, and rows in load order for skipping.
         order = [PART, *[c for c in ("ingested_at",) if c in self.schema.fieldNames()]]
         rows = rows.hint("rebalance", PART).sortWithinPartitions(*order)
