@@ -135,9 +135,9 @@ def _failures_after(wh: Warehouse, base: dict | None, current: DataFrame, files:
     return {"check_failures": after, "check_changes": [*meta["check_changes"], path]}
 
 
-def load_log(wh: Warehouse) -> DataFrame:
-    """Outcome of every file load committed to the raw table, in commit order."""
-    paths = wh.raw.meta().get("outcomes") or []
+def load_log(wh: Warehouse, paths: list[str] | None = None) -> DataFrame:
+    """Outcome of every file load committed to the raw table, or of those in some of its outcome folders."""
+    paths = wh.raw.meta().get("outcomes") or [] if paths is None else paths
     if not paths:
         return wh.spark.createDataFrame([], LOAD_LOG_SCHEMA)
     return wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*[f"{wh.raw.root}/{p}" for p in paths])

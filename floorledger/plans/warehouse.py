@@ -62,6 +62,16 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+MACHINE_SUMMARY_SCHEMA = T.StructType([T.StructField("bus_date", T.DateType()), T.StructField("machines", T.BinaryType())])
+
+_COUNTS = ("turnover_count", "revenue_count", "games_count", "active")
+MART_TOTALS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("mart", "venue_code", "egm_description", "manufacturer")]
+    + [T.StructField("bus_date", T.DateType()), T.StructField("n_rows", T.LongType())]
+    + [T.StructField(c, T.DecimalType(38, 6)) for c in ("turnover", "revenue")]
+    + [T.StructField(c, T.LongType()) for c in ("games", *_COUNTS)]
+)
+
 GATE_LOG_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -115,4 +125,6 @@ class Warehouse:
         self.quarantine = VersionedTable(spark, f"{self.root}/{raw_namespace}/quarantine", QUARANTINE_SCHEMA)
         self.blocking = VersionedTable(spark, f"{self.root}/{raw_namespace}/blocking", RAW_SCHEMA, raw_month())
         self.gate_log = VersionedTable(spark, f"{self.root}/gate_log", GATE_LOG_SCHEMA)
+        self.machine_summaries = VersionedTable(spark, f"{self.root}/analytics_marts/machine_summaries", MACHINE_SUMMARY_SCHEMA, staging_month())
+        self.mart_totals = VersionedTable(spark, f"{self.root}/analytics_marts/mart_totals", MART_TOTALS_SCHEMA, F.col("mart"))
         self.unparsed = VersionedTable(spark, f"{self.root}/{raw_namespace}/unparsed", RAW_SCHEMA, raw_month())
