@@ -12,11 +12,13 @@ labelled text was given. Ties go to the language that sorts first.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorledger.llm.tables import in_fold, keep, read, share
@@ -24,7 +26,6 @@ from floorledger.llm.tables import in_fold, keep, read, share
 UNKNOWN = "und"
 #: What each language may use for learning, however many there are.
 LEAST_DOCUMENTS = 100
-LEAST_WORDS = 1000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST = 5
 _BACKOFF = 0.5
@@ -36,18 +37,17 @@ class WordModel:
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.langs = sorted({lang for lang, _, _ in counts})
-        column = {lang: i for i, lang in enumerate(self.langs)}
-        words: dict[str, np.ndarray] = {}
-        grams: list[dict[str, np.ndarray]] = [{} for _ in range(_LONGEST + 1)]
+        # Words and n-grams by length, counted for each language.
+        found = [{lang: Counter() for lang in self.langs} for _ in range(_LONGEST + 1)]
         for lang, word, n in counts:
-            words.setdefault(word, np.zeros(len(column)))[column[lang]] += n
+            found[0][lang][word] += n
             for gram in _grams(word):
-                grams[len(gram)].setdefault(gram, np.zeros(len(column)))[column[lang]] += n
-        tables = [np.zeros((1, len(column)))] + [_relative(x, len(column)) for x in (words, *grams)]
-        for length in range(1, _LONGEST + 1):
-            tables[2 + length] *= _BACKOFF ** (1 + _LONGEST - length)
+                found[len(gram)][lang][gram] += n
+        (words, table), *levels = [_relative(list(level.values())) for level in found]
+        tables = [np.zeros((1, len(self.langs))), table]
+        tables += [grams * _BACKOFF ** (_LONGEST - i) for i, (_, grams) in enumerate(levels)]
         self._table = np.concatenate(tables).astype(np.float32)
-        self._rows = _Rows(words, [g for level in grams for g in level])
+        self._rows = _Rows(words, [g for grams, _ in levels for g in grams])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _LETTERS.findall(text.lower()) if text else []
@@ -83,13 +83,16 @@ def _grams(word: str) -> Iterator[str]:
             yield padded[i : i + length]
 
 
-def _relative(counts: dict[str, np.ndarray], columns: int) -> np.ndarray:
-    """Smoothed log frequency per language, less the mean over the languages."""
-    table = np.array(list(counts.values())).reshape(len(counts), columns) + 0.5
-    if not len(table):
-        return table
-    table = np.log(table / table.sum(axis=0))
-    return table - table.mean(axis=1, keepdims=True)
+def _relative(counts: list[Counter]) -> tuple[list[str], np.ndarray]:
+    """All texts counted, and their smoothed log frequency in each language, less the mean over the languages."""
+    rows = {text: i for i, text in enumerate(dict.fromkeys(chain.from_iterable(counts)))}
+    table = np.full((len(rows), len(counts)), 0.5)
+    for column, numbers in enumerate(counts):
+        table[[rows[text] for text in numbers], column] += list(numbers.values())
+    if rows:
+        table = np.log(table / table.sum(axis=0))
+        table -= table.mean(axis=1, keepdims=True)
+    return list(rows), table
 
 
 def _even_share(sizes: list[int], total: int) -> float:
@@ -101,13 +104,12 @@ def _even_share(sizes: list[int], total: int) -> float:
     return max(sizes, default=0)
 
 
-def train(labelled: DataFrame, max_documents: int = 10_000, max_words: int = 60_000) -> WordModel:
+def train(labelled: DataFrame, max_documents: int = 10_000) -> WordModel:
     """Learn from columns doc_id, text and lang; rows without a language or text are left out.
 
-    About ``max_documents`` rows are used, chosen by a hash of doc_id, and ``max_words`` pairs of
-    language and word, the most frequent of each language. Languages share both evenly, so that
-    large ones don't crowd out small ones; with very many languages, each still gets LEAST_DOCUMENTS
-    and LEAST_WORDS.
+    About ``max_documents`` rows are used, chosen by a hash of doc_id, with all their words. Languages
+    share them evenly, so that large ones don't crowd out small ones; with very many languages, each
+    still gets LEAST_DOCUMENTS.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     sizes = keep(labelled.groupBy("lang").agg(F.count("*").alias("size")), "languages")
@@ -119,11 +121,8 @@ def train(labelled: DataFrame, max_documents: int = 10_000, max_words: int = 60_
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-        .orderBy("place", "lang")
-        .limit(max(max_words, LEAST_WORDS * len(found)))
     )
-    return WordModel([tuple(r) for r in words.select("lang", "word", "count").collect()])
+    return WordModel(sorted(tuple(r) for r in words.collect()))
 
 
 def identify(docs: DataFrame, model: WordModel) -> DataFrame:

@@ -217,14 +217,23 @@ def training_windows(texts: list[str], count: int, seed: int = 0) -> tuple[np.nd
     return x, tags
 
 
-def train(docs: DataFrame, max_documents: int = 2000, windows: int = 6000) -> Tagger:
-    """Train the tagger on windows of about ``max_documents`` documents, chosen by a hash of doc_id.
+def passages(text: Column, key: Column, most: int = 4, reach: int = 128) -> Column:
+    """Short passages from all over a text: some from anywhere, and as many around digits and at signs."""
+    start = lambda i: F.pmod(F.xxhash64(key, i), F.greatest(F.length(text), F.lit(1))) + 1
+    anywhere = F.transform(F.sequence(F.lit(1), F.lit(most)), lambda i: F.substring(text, start(i).cast("int"), F.lit(2 * reach)))
+    # Pieces end after a digit or at sign and what follows up to a letter, so the text is read once.
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^0-9@]*+(?:[0-9@][^A-Za-z]{{0,{reach // 2}}}+|\z)"), F.lit(0))
+    around = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda a, b: F.concat(F.right(a, F.lit(reach)), F.left(F.coalesce(b, F.lit("")), F.lit(reach))))
+    drawn = F.array_sort(F.transform(around, lambda passage, i: F.struct(F.xxhash64(key, i).alias("draw"), passage.alias("passage"))))
+    return F.concat(anywhere, F.transform(F.slice(drawn, 1, most), lambda d: d["passage"]))
 
-    Only the first 20,000 characters of those are looked at; detection reads whole texts.
-    """
+
+def train(docs: DataFrame, max_documents: int = 2000, windows: int = 6000) -> Tagger:
+    """Train the tagger on passages of about ``max_documents`` documents, chosen by a hash of doc_id."""
     docs = docs.where("text is not null")
     fraction = min(1.0, max_documents / max(docs.select("doc_id").count(), 1))
-    texts = [r.text for r in docs.where(share("doc_id", fraction)).select("doc_id", F.substring("text", 1, 20_000).alias("text")).orderBy("doc_id", "text").collect()]
+    some = docs.where(share("doc_id", fraction)).select("doc_id", F.explode(passages(F.col("text"), F.col("doc_id"))).alias("text"))
+    texts = [r.text for r in some.orderBy("doc_id", "text").collect()]
     x, tags = training_windows(texts or [""], windows)
     return Tagger(len(KINDS)).train(x, tags)
 

@@ -109,6 +109,14 @@ def test_personal_data_keeps_exact_spans_and_adds_others(spark, odd):
     assert masked.startswith("é write [EMAIL] or [PHONE], from 10.0.0.256 [IP] card [CARD]")
 
 
+def test_personal_data_is_learnt_from_all_parts_of_a_text(spark):
+    text = "word " * 10_000 + "call 555 now"  # made-up number
+    docs = _documents(spark, [(1, text), (2, ""), (None, "7")])
+    found = [r[0] for r in docs.select(pii.passages(F.col("text"), F.col("doc_id"))).collect()]
+    assert any("call 555 now" in p for p in found[0]) and len(found[0]) < 9 and max(map(len, found[0])) < 300
+    assert set(found[1]) == {""} and set(found[2]) <= {"7", ""}
+
+
 def test_personal_data_may_cross_window_edges():
     class Marks(tagger.Tagger):
         """Takes all but bars for parts of an address."""
@@ -156,10 +164,16 @@ def test_languages_are_told_apart(spark, odd):
 
 def test_small_languages_keep_their_words(spark):
     texts = [(i, _prose(i, 400)) for i in range(30)] + [(30, "vasara ziema rudens")]
-    model = language.train(_documents(spark, texts, lang={i: "aa" if i < 30 else "bb" for i, _ in texts}), max_words=8)
+    model = language.train(_documents(spark, texts, lang={i: "aa" if i < 30 else "bb" for i, _ in texts}))
     assert model.predict("rudens vasara")[0] == "bb"
 
 
+def test_words_that_occur_once_are_learnt(spark):
+    texts = [(i, _prose(i, 400)) for i in range(40)] + [(40, _prose(40, 400) + " qqxzzq"), (41, _prose(41, 401))]
+    model = language.train(_documents(spark, texts, lang={i: "bb" if i % 2 else "aa" for i, _ in texts}))
+    assert model.predict("qqxzzq")[0] == "aa"
+
+
 def test_mix_meets_its_targets(spark, odd):
     source = {i: [None, "a", "b", "é"][i % 4] for i in range(15)}
     rows = mixing.mix_sources(_documents(spark, odd, source=source)).collect()
