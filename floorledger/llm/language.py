@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -37,17 +37,28 @@ class WordModel:
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.langs = sorted({lang for lang, _, _ in counts})
-        # Words and n-grams by length, counted for each language.
-        found = [{lang: Counter() for lang in self.langs} for _ in range(_LONGEST + 1)]
-        for lang, word, n in counts:
-            found[0][lang][word] += n
-            for gram in _grams(word):
-                found[len(gram)][lang][gram] += n
-        (words, table), *levels = [_relative(list(level.values())) for level in found]
-        tables = [np.zeros((1, len(self.langs))), table]
-        tables += [grams * _BACKOFF ** (_LONGEST - i) for i, (_, grams) in enumerate(levels)]
-        self._table = np.concatenate(tables).astype(np.float32)
-        self._rows = _Rows(words, [g for grams, _ in levels for g in grams])
+        words, table = self._count(counts)
+        tables, grams = [np.zeros((1, len(self.langs)), np.float32), table], []
+        for length in range(1, _LONGEST + 1):  # one length at a time takes less memory
+            some, table = self._count((lang, gram, n) for lang, word, n in counts for gram in _grams(word, length, length))
+            tables.append(table * np.float32(_BACKOFF ** (1 + _LONGEST - length)))
+            grams += some
+        self._table = np.concatenate(tables)
+        self._rows = _Rows(words, grams)
+
+    def _count(self, texts: Iterable[tuple[str, str, int]]) -> tuple[list[str], np.ndarray]:
+        """All texts counted, and their smoothed log frequency in each language, less the mean over the languages."""
+        counts = {lang: Counter() for lang in self.langs}
+        for lang, text, n in texts:
+            counts[lang][text] += n
+        rows = {text: i for i, text in enumerate(dict.fromkeys(chain.from_iterable(counts.values())))}
+        table = np.full((len(rows), len(counts)), 0.5)
+        for column, numbers in enumerate(counts.values()):
+            table[[rows[text] for text in numbers], column] += list(numbers.values())
+        if rows:
+            table = np.log(table / table.sum(axis=0))
+            table -= table.mean(axis=1, keepdims=True)
+        return list(rows), table.astype(np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _LETTERS.findall(text.lower()) if text else []
@@ -75,26 +86,14 @@ class _Rows(dict):
         return row
 
 
-def _grams(word: str) -> Iterator[str]:
+def _grams(word: str, shortest: int = 1, longest: int = _LONGEST) -> Iterator[str]:
     """The n-grams of a word with its ends marked, longest first."""
     padded = f" {word} "
-    for length in range(min(_LONGEST, len(padded)), 0, -1):
+    for length in range(min(longest, len(padded)), shortest - 1, -1):
         for i in range(len(padded) - length + 1):
             yield padded[i : i + length]
 
 
-def _relative(counts: list[Counter]) -> tuple[list[str], np.ndarray]:
-    """All texts counted, and their smoothed log frequency in each language, less the mean over the languages."""
-    rows = {text: i for i, text in enumerate(dict.fromkeys(chain.from_iterable(counts)))}
-    table = np.full((len(rows), len(counts)), 0.5)
-    for column, numbers in enumerate(counts):
-        table[[rows[text] for text in numbers], column] += list(numbers.values())
-    if rows:
-        table = np.log(table / table.sum(axis=0))
-        table -= table.mean(axis=1, keepdims=True)
-    return list(rows), table
-
-
 def _even_share(sizes: list[int], total: int) -> float:
     """The most that each may take of ``total`` if small ones leave what they don't need to the others."""
     for i, size in enumerate(sorted(sizes)):
