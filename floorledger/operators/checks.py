@@ -3,11 +3,12 @@
 A check names a table, a column and a rule, and has a severity. Its failures are the
 rows (or, for ``unique``, the repeated values) that break the rule; it passes with none.
 Row-level checks of one table are fused into a single aggregation, so each table is
-scanned once however many checks it carries; ``unique`` checks need a grouping of their
-own and are evaluated separately.
+scanned once however many checks it carries. A ``unique`` check groups by its column, and
+the same groups tell how often that column is NULL.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,12 @@ class Check:
     severity: str = "error"
     bound: float | int | None = None
 
-    def violation(self) -> Column:
-        """Row predicate that is true for a failing row (not used for ``unique``)."""
-        c = F.col(self.column_name)
+    def violation(self, within: str = "") -> Column:
+        """Row predicate that is true for a failing row (not used for ``unique``).
+
+        ``within`` is a prefix for columns that are fields of a struct.
+        """
+        c = F.col(within + self.column_name)
         if self.check_name == "not_null":
             return c.isNull()
         if self.check_name == "valid_date":
@@ -80,28 +84,30 @@ def _report_rows(checks, counts: DataFrame) -> DataFrame:
     return rows.withColumn("status", _status(F.col("failures"), F.col("severity"))).select(*REPORT_COLUMNS)
 
 
-def evaluate(table: DataFrame, checks) -> DataFrame:
+def evaluate(table: DataFrame, checks, within: dict[str, str] | None = None) -> DataFrame:
     """Report rows for the given checks, all on one table.
 
     All row-level checks share one scan and one global aggregation (partial per task,
-    one row per task shuffled). Each ``unique`` check groups by its column with a
-    map-side partial count, so a repeated value never gathers its rows in one task.
+    one row per task shuffled). Columns that must be unique are grouped with a map-side
+    partial count, so a repeated value never gathers its rows in one task. ``within`` gives
+    the column prefix of each table name whose rows are held as structs.
     """
     checks = tuple(enumerate(checks))
-    row_checks = [(i, ch) for i, ch in checks if ch.check_name != "unique"]
+    within = within or {}
+    grouped = {ch.column_name for _, ch in checks if ch.check_name == "unique"}
+    by_group = [(i, ch) for i, ch in checks if ch.column_name in grouped and ch.check_name in ("unique", "not_null")]
+    row_checks = [c for c in checks if c not in by_group]
     parts = []
     if row_checks:
-        counts = table.agg(*[F.count_if(ch.violation()).alias(f"c{i}") for i, ch in row_checks])
+        counts = table.agg(*[F.count_if(ch.violation(within.get(ch.table_name, ""))).alias(f"c{i}") for i, ch in row_checks])
         parts.append(_report_rows(row_checks, counts))
-    for i, ch in checks:
-        if ch.check_name != "unique":
-            continue
-        counts = violations(table, ch).agg(F.count(F.lit(1)).alias(f"c{i}"))
-        parts.append(_report_rows([(i, ch)], counts))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for column in sorted(grouped):
+        mine = [(i, ch) for i, ch in by_group if ch.column_name == column]
+        is_null, n = F.col(column).isNull(), F.col("count")
+        failures = {"unique": F.count_if(~is_null & (n > 1)), "not_null": F.coalesce(F.sum(F.when(is_null, n)), F.lit(0))}
+        counts = table.groupBy(column).count().agg(*[failures[ch.check_name].alias(f"c{i}") for i, ch in mine])
+        parts.append(_report_rows(mine, counts))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def violations(table: DataFrame, check: Check) -> DataFrame:

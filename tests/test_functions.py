@@ -5,6 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from floorledger.operators import checks
+from floorledger.plans import quality
 from floorledger.functions.csvtext import header_names, split_fields
 from floorledger.functions.dates import parse_date, parse_date_strict
 from floorledger.functions.numbers import is_number, parse_games, parse_money
@@ -68,3 +70,15 @@ def test_csv_fields_quotes_commas_newlines(spark):
 def test_header_names_trim_and_bom(spark):
     got = _one_col(spark, ["﻿bus_date , venue_code,FP"], header_names)
     assert got["﻿bus_date , venue_code,FP"] == ["bus_date", "venue_code", "FP"]
+
+
+def test_reports_scan_each_layer_once(spark, small):
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    assert scans(quality.mart_checks(spark, small)) == 3
+    assert scans(quality.quality_report(spark, small)) == 4
+
+
+def test_unique_and_null_failures_come_from_one_grouping(spark):
+    table = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "v string")
+    found = checks.evaluate(table, [checks.Check("t", "unique", "v"), checks.Check("t", "not_null", "v", "warn")]).collect()
+    assert {(r.check_name, r.failures, r.status) for r in found} == {("unique", 1, "ERROR"), ("not_null", 2, "WARN")}
