@@ -143,7 +143,7 @@ def load_log(wh: Warehouse, paths: list[str] | None = None) -> DataFrame:
     return wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*[f"{wh.raw.root}/{p}" for p in paths])
 
 
-def _retrying(load):
+def retrying(load):
     """Run a load again from its reads when another one committed meanwhile."""
 
     @wraps(load)
@@ -158,7 +158,7 @@ def _retrying(load):
     return run
 
 
-@_retrying
+@retrying
 def load_file(wh: Warehouse, files: DataFrame, records: DataFrame, file_id: int, load_time=None, before_commit=None) -> dict:
     """Load one landed file; returns csv_rows, inserted, updated and total_in_table.
 
@@ -260,7 +260,7 @@ def judge_whole_files(files: DataFrame, records: DataFrame, scratch: str) -> tup
     return verdicts, feed.parse_feed_records(files, records, keep_context=True).join(accepted, "file_id", "left_semi")
 
 
-@_retrying
+@retrying
 def load_pending(wh: Warehouse, files: DataFrame, records: DataFrame, before_commit=None, judge=judge_whole_files) -> DataFrame:
     """Apply all landed files not yet applied, in arrival order, as one raw commit.
 
