@@ -35,9 +35,10 @@ DEFAULT_EXCEPTIONS = ("trash can", "trash bin", "clown fish", "stupid mistake",
 HOMOGLYPHS = dict(zip("аеорсухіѕјԁһкмтвнӏαεοικνρτυχ", "aeopcyxisjdhkmtbhlaeoikvptux"))
 #: Digits and signs written in place of a letter.
 SUBSTITUTIONS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
-_PREFIXES = (4, 5, 6)
+_PREFIXES = (4, 5, 6, 7, 8)
 _MIN_EVIDENCE = 10.0
-_MIN_PURITY = 0.9
+#: Texts of the usual mix of labels that are added to those holding a term, which draws weights of rare terms towards zero.
+_PRIOR_TEXTS = 8.0
 
 
 class _Folding(dict):
@@ -93,7 +94,12 @@ class Lexicon:
                 best[start] = max(weight, best.get(start, 0.0))
             else:
                 excused.append((start, end))
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in excused))
+        total, reach, phrases = 0.0, 0, iter(sorted(excused))
+        phrase = next(phrases, None)
+        for at in sorted(best):
+            while phrase and phrase[0] <= at:
+                reach, phrase = max(reach, phrase[1]), next(phrases, None)
+            total += best[at] if at >= reach else 0.0
         return total / (1 + math.log1p(folded.count(" ") / 2000)) if total else 0.0
 
     def score(self, text: str | None) -> float:
@@ -125,7 +131,8 @@ def learn(labelled: DataFrame, max_documents: int = 20_000) -> Lexicon:
     """Fit a lexicon to columns doc_id, text and toxic (0 or 1; other rows are left out).
 
     About ``max_documents`` rows are used, chosen by a hash of doc_id. Every term enters that
-    toxic texts hold far more often than chance allows, however rare it is. Words that begin like
+    toxic texts hold more often than chance allows, however rare it is. Terms that clean texts hold too
+    weigh little, but add up where a text is full of them. Words that begin like
     a term but mostly occur in clean texts become exceptions.
     """
     labelled = labelled.where(F.col("toxic").isin(0, 1))
@@ -139,10 +146,11 @@ def learn(labelled: DataFrame, max_documents: int = 20_000) -> Lexicon:
     counts = keep(_document_counts(sample).where("toxic > 0 or clean > 1"), "terms")
     pure = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     against = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - pure) / (1 - rate))).otherwise(0.0)
-    telling = counts.where("toxic > 0").where((pure >= _MIN_PURITY) & (F.col("toxic") * F.log(pure / rate) + against >= _MIN_EVIDENCE))
+    telling = counts.where("toxic > 0").where((pure > rate) & (F.col("toxic") * F.log(pure / rate) + against >= _MIN_EVIDENCE))
     lexicon = Lexicon()
     for r in telling.orderBy("term").collect():
-        lexicon.weights[r.term] = math.log((r.toxic + 0.5) / (toxic + 1)) - math.log((r.clean + 0.5) / (clean + 1))
+        share_toxic = (r.toxic + _PRIOR_TEXTS * rate) / (r.toxic + r.clean + _PRIOR_TEXTS)
+        lexicon.weights[r.term] = math.log(share_toxic / (1 - share_toxic)) - math.log(rate / (1 - rate))
     begins = telling.where(~F.col("term").endswith(" ")).select(F.col("term").alias("begin"))
     innocent = counts.where(F.col("term").endswith(" ") & (F.col("clean") > 1) & (F.col("clean") > 2 * F.col("toxic")))
     innocent = innocent.select("term", F.explode(F.array(*(F.substring("term", 1, n + 1) for n in _PREFIXES))).alias("begin"))
