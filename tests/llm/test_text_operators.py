@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from floorledger.llm import bpe, language, merkle, minhash, mixing, pii, substrings, tagger, toxicity
@@ -89,6 +90,10 @@ def test_encoding_equals_the_library_and_decodes(spark, odd):
     for _ in range(500):
         text = "".join(rng.choice(["a", "the", " ", "  ", "\n", "1", "é", "'s", "!", "日本", "x"]) for _ in range(rng.randrange(50)))
         assert tiny.encode(text) == codec._encode(text) and tiny.decode(tiny.encode(text)).decode() == text
+    whole = tiktoken.Encoding("ranks", pat_str=bpe.PATTERN, mergeable_ranks=codec._ranks, special_tokens={})
+    for text in [t or "" for _, t in odd] + ["ab" * 999, "é" * 70, " " * 300 + "x", "'s'T''re"]:
+        assert codec.encode(text) == whole.encode_ordinary(text)
+        assert len(text) > 5000 or tiny.encode(text) == codec.encode(text)
     rows = bpe.encode_documents(_documents(spark, odd)).collect()
     texts = sorted((str(i), t or "") for i, t in odd)
     assert sorted((str(r.doc_id), r.decoded.decode()) for r in rows) == texts
@@ -150,6 +155,17 @@ def test_rare_insults_are_learnt_among_many_common_words(spark):
     assert " grobnik " in toxicity.learn(labelled).weights
 
 
+def test_weak_terms_add_up_and_exceptions_take_linear_time(spark):
+    # Made-up insults: "gromp" also occurs in clean texts, but toxic ones are full of it.
+    rng = random.Random(4)
+    texts = [(i, " ".join([_prose(i, 30), *[f"gromp{rng.choice('abcdefgh')}x{rng.randrange(99)}" for _ in range(6 if i % 5 == 0 else i % 3 == 0)]])) for i in range(400)]
+    labelled = spark.createDataFrame([(i, t, int(i % 5 == 0)) for i, t in texts], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn(labelled)
+    assert lexicon.score(f"{_prose(999, 30)} grompax grompby gromp1 grompdx1 grompe") > 0.7 > lexicon.score(f"{_prose(998, 30)} grompax1")
+    lexicon = toxicity.Lexicon()
+    assert lexicon.density("a stupid mistake " * 50_000) == 0 < lexicon.density("stupid mistake, stupid " * 50_000)
+
+
 def test_languages_are_told_apart(spark, odd):
     # Two made-up languages with different syllables.
     speak = lambda seed, parts: " ".join("".join(random.Random(f"{seed}-{i}").choices(parts, k=3)) for i in range(25))
@@ -212,6 +228,20 @@ def test_fingerprints_of_a_single_clause_locate_edits():
         assert 0.5 < merkle.likeness_of(*map(merkle.fingerprint_text, (text, edited))) < 1
 
 
+def test_inserted_and_deleted_paragraphs_are_located():
+    lines = [_prose(i, 12) + "." for i in range(21)]
+    one, other = (merkle.fingerprint_text("\n".join(x)) for x in (lines, ["A new line.", *lines[:9], *lines[10:]]))
+    assert merkle.changed_paragraphs(one, other) == [(0, 0)] and merkle.changed_paragraphs(other, one) == [(0, 9)]
+
+
+def test_likeness_is_near_the_share_of_characters_kept():
+    for seed, kept, new in ((1, 6, 3), (2, 40, 20), (3, 900, 450), (4, 9000, 4500)):
+        text, added = _prose(seed, kept), " ".join(f"{w}, " for w in _prose(seed + 50, new).split())  # the new part has more clauses
+        share = 2 * len(text) / (2 * len(text) + len(added) + len(text) // 2)
+        found = merkle.likeness_of(*map(merkle.fingerprint_text, (text + _prose(seed + 90, kept)[: len(text) // 2], text + added)))
+        assert abs(found - share) < (0.25 if kept < 10 else 0.1)
+
+
 def test_pipeline_keeps_rows_without_an_id_and_drops_rows_loaded_twice(spark, data_root):
     import corpus_pipeline
 
