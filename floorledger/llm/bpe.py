@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
-A text is halved until its parts are short; the parts are encoded by themselves, merging bytes by
-rank, and then joined upwards. Cutting a text changes tokens only near the cut, so a join encodes a window
+A text is halved until its parts are short; the parts are encoded by themselves and
+then joined upwards. Cutting a text changes tokens only near the cut, so a join encodes a window
 around the cut again and keeps the tokens outside it. The window ends where the split
 pattern always ends a match, whatever surrounds it: before white space that follows another
 character, and where letters or digits end. Tokens never cross such a place, so those
@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import base64
 import os
-from heapq import heapify, heappop, heappush
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Vocabulary file looked up in the tokenizer folder unless a caller names another.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-_MATCHES = regex.compile(PATTERN)
 _SURE_END = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
-_LEAF_CHARS = 512
-#: How many short matches have their tokens remembered, and how many bytes are short.
-_REMEMBERED = 1 << 17
-_SHORT = 64
-_NEVER = 1 << 62
+_LEAF_CHARS = 4096
 _LEAF_IDS = 1 << 16
 _WINDOW = 32
 
@@ -46,68 +41,10 @@ class TreeCodec:
     """Encodes and decodes single texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = _LEAF_CHARS):
-        self._ranks = ranks
-        self._known: dict[str, list[int]] = {}
+        self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._bytes = {i: token for token, i in ranks.items()}
         self._leaf = max(1, leaf_chars)
 
-    def _encode(self, text: str) -> list[int]:
-        """Tokens of a short text or a window, match by match."""
-        ids, known = [], self._known
-        for match in _MATCHES.findall(text):
-            found = known.get(match)
-            if found is None:
-                raw = match.encode()
-                if raw in self._ranks:
-                    found = [self._ranks[raw]]
-                elif len(raw) > _SHORT:
-                    ids += self._merge_long(raw)
-                    continue
-                else:
-                    found = self._merge(raw)
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                known[match] = found
-            ids += found
-        return ids
-
-    def _merge(self, match: bytes) -> list[int]:
-        """Join neighbouring parts of one match, lowest rank first and then leftmost, until none can be joined."""
-        rank, parts = self._ranks.get, [match[i : i + 1] for i in range(len(match))]
-        joined = [rank(match[i : i + 2], _NEVER) for i in range(len(match) - 1)]
-        while joined and (lowest := min(joined)) != _NEVER:
-            at = joined.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del joined[at]
-            if at < len(joined):
-                joined[at] = rank(parts[at] + parts[at + 1], _NEVER)
-            if at:
-                joined[at - 1] = rank(parts[at - 1] + parts[at], _NEVER)
-        return [self._ranks[part] for part in parts]
-
-    def _merge_long(self, match: bytes) -> list[int]:
-        """The same with a heap of pairs, whose work hardly grows faster than the match."""
-        ranks, n = self._ranks, len(match)
-        ends, befores = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts at each place
-        pairs = [(ranks[match[i : i + 2]], i, i + 2) for i in range(n - 1) if match[i : i + 2] in ranks]
-        heapify(pairs)
-        while pairs:
-            _, start, end = heappop(pairs)
-            middle = ends[start]
-            if not 0 < middle < end or ends[middle] != end:
-                continue  # one of the two has been joined otherwise
-            ends[start], ends[middle] = end, 0
-            if end < n:
-                befores[end] = start
-            for a, b in ((befores[start], end), (start, ends[end] if end < n else 0)):
-                if a >= 0 and b and match[a:b] in ranks:
-                    heappush(pairs, (ranks[match[a:b]], a, b))
-        ids, at = [], 0
-        while at < n:
-            ids.append(ranks[match[at : ends[at]]])
-            at = ends[at]
-        return ids
-
     def encode(self, text: str) -> list[int]:
         if len(text) <= self._leaf:
             return self._encode(text)

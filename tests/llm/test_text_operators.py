@@ -90,7 +90,7 @@ def test_encoding_equals_the_library_and_decodes(spark, odd):
     for _ in range(500):
         text = "".join(rng.choice(["a", "the", " ", "  ", "\n", "1", "é", "'s", "!", "日本", "x"]) for _ in range(rng.randrange(50)))
         assert tiny.encode(text) == codec._encode(text) and tiny.decode(tiny.encode(text)).decode() == text
-    whole = tiktoken.Encoding("ranks", pat_str=bpe.PATTERN, mergeable_ranks=codec._ranks, special_tokens={})
+    whole = tiktoken.Encoding("ranks", pat_str=bpe.PATTERN, mergeable_ranks={token: i for i, token in codec._bytes.items()}, special_tokens={})
     for text in [t or "" for _, t in odd] + ["ab" * 999, "é" * 70, " " * 300 + "x", "'s'T''re"]:
         assert codec.encode(text) == whole.encode_ordinary(text)
         assert len(text) > 5000 or tiny.encode(text) == codec.encode(text)
