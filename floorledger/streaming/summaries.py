@@ -15,6 +15,8 @@ values again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,7 +136,11 @@ def run_staging_stream(wh: Warehouse, rows: DataFrame, checkpoint: str):
             return
         months = sorted(delta.agg(F.collect_set(_month("bus_date")).alias("m")).first()["m"] or [])
         if months:
-            wh.staging.replace_partitions(merge_delta(wh.staging.read(parts=months), delta), months)
+            scratch = f"{wh.root}/_scratch/stage-{uuid.uuid4().hex}"
+            try:
+                wh.staging.replace_partitions(merge_delta(wh.staging.read(parts=months), delta, scratch), months)
+            finally:
+                wh.staging.delete_own_folder(scratch)
 
     query = (
         rows.writeStream.foreachBatch(each_batch)
