@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floorledger.operators.matching import surplus_rows
 from floorledger.operators.staging import merge_delta, to_staging
 from floorledger.schema import RAW_SCHEMA
 from floorledger.sources.versioned import VersionedTable
@@ -18,6 +19,16 @@ def test_rows_are_written_by_the_tasks_that_hold_them(spark, scratch_dir):
     assert table.read(parts=["1"]).agg(F.count("*"), F.sum("id")).first()[:] == (500, 250000)
 
 
+def test_surplus_rows_are_those_of_both_differences(spark):
+    schema = "a string, b string, n int"
+    one = spark.createDataFrame([("x", None, 1), ("x", None, 1), ("y", "y", 2), (None, None, None)], schema)
+    other = spark.createDataFrame([(None, "x", 1), ("x", None, 1), ("y", "y", 2), ("z", "y", 2), ("z", "y", 2)], schema)
+    found = surplus_rows({"one": one, "other": other})
+    expected = one.exceptAll(other).select(F.lit("one").alias("side"), "*").unionByName(other.exceptAll(one).select(F.lit("other").alias("side"), "*"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert found.count() == 5
+
+
 def test_staged_rows_give_way_only_to_rows_of_their_key(spark, scratch_dir):
     row = lambda day, venue, title, turnover: (day, venue, title, "maker", "1", turnover, "1", "1", None)
     staged = to_staging(spark.createDataFrame([row("2025-01-01", "v", "t", "1"), row("2025-01-01", "v", None, "2"), row("2025-01-01", None, "v", "3")], RAW_SCHEMA))
