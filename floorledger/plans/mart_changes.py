@@ -11,9 +11,12 @@ that doesn't parse count in no mart until a load corrects them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from floorledger.operators.matching import rows_with, shared_digests
 from floorledger.operators.staging import is_unparsable, to_staging
 from floorledger.operators.upsert import load_order
 from floorledger.plans.load import load_log, load_pending, warehouse_from_folder
@@ -47,8 +50,9 @@ def _sum_up(rows: DataFrame, kinds, *by: str) -> DataFrame:
     groups = [F.struct(F.lit(k).alias("mart"), *[(F.col(c) if c in _KINDS[k] else F.lit(None).cast("date" if c == "bus_date" else "string")).alias(c) for c in _GROUPS]) for k in kinds]
     counted = {"n_rows": F.col("sign")} | {m: F.coalesce(F.col(c), F.lit(0)) * F.col("sign") for m, c in _MEASURES.items()}
     counted |= {f"{m}_count": F.when(F.col(c).isNotNull(), F.col("sign")).otherwise(0) for m, c in _MEASURES.items()}
-    cells = rows.groupBy(*by, *_GROUPS).agg(*[F.sum(c).alias(t) for t, c in counted.items()])
-    return _by_group(cells.withColumn("active", F.lit(0)).select(*by, F.explode(F.array(*groups)).alias("g"), *_TOTALS).select(*by, "g.*", *_TOTALS), *by)
+    # Groups hold many rows each, so tasks sum them up before anything is moved.
+    counted = rows.select(*by, F.explode(F.array(*groups)).alias("g"), *[c.alias(t) for t, c in counted.items()], F.lit(0).alias("active"))
+    return _by_group(counted.select(*by, "g.*", *_TOTALS), *by)
 
 
 def _by_group(rows: DataFrame, *by: str) -> DataFrame:
@@ -98,10 +102,11 @@ def _running(wh: Warehouse, changes: DataFrame) -> DataFrame:
     return rows.withColumn("before", F.lag("after").over(in_order)).where("file_id is not null")
 
 
-def _written_and_replaced(before: DataFrame, sent: DataFrame) -> DataFrame:
+def _written_and_replaced(before: DataFrame, sent: DataFrame, scratch: str) -> DataFrame:
     """Typed rows that each file adds (sign 1) and takes away (sign -1); ``before`` is raw before the first file."""
     key = list(NATURAL_KEY)
     load = F.struct(F.col("ingested_at").alias("arrived_at"), "file_id")
+    before = rows_with(before, shared_digests(before, sent, NATURAL_KEY, scratch), NATURAL_KEY)
     stored = before.join(sent.select(*key).distinct(), key, "left_semi").withColumn("stored_at", load).drop("ingested_at", "file_id")
     versions = sent.unionByName(stored, allowMissingColumns=True)
     by_key = Window.partitionBy(*key)
@@ -126,13 +131,16 @@ def update_marts(wh: Warehouse, files: DataFrame, records: DataFrame) -> DataFra
     sent = feed.parse_feed_records(files.join(loaded, "file_id", "left_semi"), records.join(loaded, "file_id", "left_semi"), keep_context=True)
     sent = sent.select(*by, *REQUIRED_COLUMNS)
     months = [r[0] for r in sent.select(raw_month()).distinct().collect()]
-    rows = _written_and_replaced(wh.raw.read(parts=months, version=base["raw_version"], inner=True), sent)
-
-    days = _running(wh, _sum_up(rows, [_DAYS], *by))
-    is_active = lambda side: F.coalesce((F.col(f"{side}.n_rows") > 0).cast("int"), F.lit(0))
-    changes = _sum_up(rows, _KINDS, *by).unionByName(_active(days, is_active("after") - is_active("before"), *by))
     landed = f"{wh.mart_totals.root}/_changes/{raw['version']:012d}"
-    _running(wh, _by_group(changes, *by)).write.mode("overwrite").parquet(landed)
+    scratch = f"{wh.root}/_scratch/marts-{uuid.uuid4().hex}"
+    try:
+        rows = _written_and_replaced(wh.raw.read(parts=months, version=base["raw_version"], inner=True), sent, scratch)
+        days = _running(wh, _sum_up(rows, [_DAYS], *by))
+        is_active = lambda side: F.coalesce((F.col(f"{side}.n_rows") > 0).cast("int"), F.lit(0))
+        changes = _sum_up(rows, _KINDS, *by).unionByName(_active(days, is_active("after") - is_active("before"), *by))
+        _running(wh, _by_group(changes, *by)).write.mode("overwrite").parquet(landed)
+    finally:
+        wh.mart_totals.delete_own_folder(scratch)
     running = wh.spark.read.parquet(landed)
 
     stored = wh.mart_totals.read()
