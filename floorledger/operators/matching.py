@@ -18,8 +18,18 @@ def shared_digests(table: DataFrame, others: DataFrame, key: tuple[str, ...], sc
     """Digests of the keys that both tables have (NULL equals NULL), kept in the new folder ``scratch``."""
     digest = F.xxhash64(*key).alias("digest")
     table.select(digest).join(others.select(digest).distinct(), "digest", "left_semi").distinct().write.parquet(scratch)
-    shared = table.sparkSession.read.schema("digest bigint").parquet(scratch)
-    return F.broadcast(shared) if shared.count() <= _BROADCAST_DIGESTS else shared
+    return _kept(table, scratch)
+
+
+def repeated_digests(table: DataFrame, key: tuple[str, ...], scratch: str) -> DataFrame:
+    """Digests of the keys that several rows of a table have, kept in the new folder ``scratch``."""
+    table.groupBy(F.xxhash64(*key).alias("digest")).count().where("count > 1").select("digest").write.parquet(scratch)
+    return _kept(table, scratch)
+
+
+def _kept(table: DataFrame, scratch: str) -> DataFrame:
+    digests = table.sparkSession.read.schema("digest bigint").parquet(scratch)
+    return F.broadcast(digests) if digests.count() <= _BROADCAST_DIGESTS else digests
 
 
 def rows_with(table: DataFrame, digests: DataFrame, key: tuple[str, ...]) -> DataFrame:

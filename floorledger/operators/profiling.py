@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from floorledger.functions.dates import parse_date, parse_date_strict
 from floorledger.functions.numbers import is_number
 from floorledger.functions.unicode import normalize_key_text
+from floorledger.operators.matching import repeated_digests, rows_with, rows_without
 from floorledger.operators.staging import to_staging
 from floorledger.schema import MEASURE_COLUMNS, REQUIRED_COLUMNS
+from floorledger.session import new_workspace
 
 
 def key_text_variants(raw: DataFrame, columns=("venue_code", "egm_description", "manufacturer")) -> DataFrame:
@@ -115,7 +117,9 @@ def conformed_machine_days(raw: DataFrame) -> DataFrame:
 
     Venues and titles are the same when their normalised texts are. The row loaded last gives
     the measures, the most frequent spelling the texts. Texts are compared after counting, so
-    only distinct ones are normalised and joined back.
+    only distinct ones are normalised and joined back. Most machine-days have one row, which is
+    taken as it is; only the others are brought together. Digests that tell them apart are kept in
+    a new folder of the session's checkpoint folder, which the result reads.
     """
     known = {}
     for column in ("venue_code", "egm_description"):
@@ -130,8 +134,11 @@ def conformed_machine_days(raw: DataFrame) -> DataFrame:
     rows = to_staging(raw, beside=(F.col("bus_date").alias("sent_date"),))
     for column, texts in known.items():
         rows = rows.join(texts, F.col(column) == F.col(f"{column}_given"))
-    latest = F.max(F.struct("ingested_at", "sent_date", "venue_code", "egm_description", *MEASURE_COLUMNS)).alias("latest")
-    merged = rows.groupBy("bus_date", "venue_code_best", "egm_description_best", "fp").agg(latest, F.count("*").alias("source_rows"))
+    key = ("bus_date", "venue_code_best", "egm_description_best", "fp")
+    row = F.struct("ingested_at", "sent_date", "venue_code", "egm_description", *MEASURE_COLUMNS)
+    repeated = repeated_digests(rows, key, new_workspace(raw.sparkSession, "conformed_machine_days"))
+    merged = rows_with(rows, repeated, key).groupBy(*key).agg(F.max(row).alias("latest"), F.count("*").alias("source_rows"))
+    merged = merged.unionByName(rows_without(rows, repeated, key).select(*key, row.alias("latest"), F.lit(1).cast("bigint").alias("source_rows")))
     return merged.join(makers, F.col("egm_description_best") == F.col("made"), "left").select(
         "bus_date", F.col("venue_code_best").alias("venue_code"), F.col("egm_description_best").alias("egm_description"), "manufacturer", "fp",
         *[F.col(f"latest.{c}") for c in MEASURE_COLUMNS], F.col("latest.ingested_at"), "source_rows",

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floorledger.operators.matching import surplus_rows
+from floorledger.operators.matching import repeated_digests, rows_with, rows_without, surplus_rows
 from floorledger.operators.staging import merge_delta, to_staging
 from floorledger.schema import RAW_SCHEMA
 from floorledger.sources.versioned import VersionedTable
@@ -35,3 +35,10 @@ def test_staged_rows_give_way_only_to_rows_of_their_key(spark, scratch_dir):
     delta = to_staging(spark.createDataFrame([row("2025/1/1", "v", None, "4"), row("2025/1/1", "v", None, "5")], RAW_SCHEMA))
     merged = merge_delta(staged, delta, os.path.join(scratch_dir, "digests"))
     assert sorted(int(r.turnover_sum) for r in merged.collect()) == [1, 3, 4, 5]
+
+
+def test_only_repeated_machine_days_are_brought_together(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5)], "key string, n int")
+    repeated = repeated_digests(rows, ("key",), os.path.join(scratch_dir, "repeated"))
+    assert sorted(r.n for r in rows_with(rows, repeated, ("key",)).collect()) == [1, 2, 4, 5]
+    assert [r.n for r in rows_without(rows, repeated, ("key",)).collect()] == [3]
