@@ -34,12 +34,19 @@ def run_starts(values: np.ndarray, shortest: int = SHORTEST_RUN, price: float =
     # Best split of the values from i on, worked out from the end.
     best, runs, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
     best[n] = 0.0
+    lengths = np.arange(n + 1.0)
     for i in range(n - shortest, -1, -1):
-        ends = np.arange(i + shortest, n + 1)
-        totals = squares[ends] - squares[i] - (sums[ends] - sums[i]) ** 2 / (ends - i) + cost + best[ends]
-        ties = ends[totals <= totals.min() + equal]
-        end = ties[np.argmin(runs[ties])]
-        best[i], runs[i], following[i] = totals[end - i - shortest], runs[end] + 1, end
+        first = i + shortest
+        spread = sums[first:] - sums[i]
+        spread *= spread
+        spread /= lengths[shortest : n + 1 - i]
+        totals = squares[first:] - squares[i]
+        totals -= spread
+        totals += cost
+        totals += best[first:]
+        ties = (totals <= totals.min() + equal).nonzero()[0]
+        end = ties[0] if len(ties) == 1 else ties[runs[first + ties].argmin()]
+        best[i], runs[i], following[i] = totals[end], runs[first + end] + 1, first + end
     starts = [0]
     while following[starts[-1]] < n:
         starts.append(int(following[starts[-1]]))
