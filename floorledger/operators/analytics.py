@@ -72,8 +72,11 @@ def machine_activity_span(staging: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(staging: DataFrame) -> DataFrame:
-    """Runs of unreported days strictly between two reported days of a machine."""
-    days = staging.select(*MACHINE_KEY, "bus_date").where(F.col("bus_date").isNotNull()).distinct()
+    """Runs of unreported days strictly between two reported days of a machine.
+
+    A day reported twice leaves no gap to itself, so repeated days stay in.
+    """
+    days = staging.select(*MACHINE_KEY, "bus_date").where(F.col("bus_date").isNotNull())
     w = Window.partitionBy(*MACHINE_KEY).orderBy("bus_date")
     prev = days.withColumn("prev_day", F.lag("bus_date").over(w))
     gaps = prev.where(F.datediff("bus_date", "prev_day") > 1)

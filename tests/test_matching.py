@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floorledger.operators.analytics import reporting_gaps
 from floorledger.operators.matching import repeated_digests, rows_with, rows_without, surplus_rows
 from floorledger.operators.staging import merge_delta, to_staging
 from floorledger.schema import RAW_SCHEMA
@@ -37,6 +38,15 @@ def test_staged_rows_give_way_only_to_rows_of_their_key(spark, scratch_dir):
     assert sorted(int(r.turnover_sum) for r in merged.collect()) == [1, 3, 4, 5]
 
 
+def test_reporting_gaps_need_no_distinct_days(spark, capsys):
+    row = lambda day: (day, "v", "t", "maker", "1", "10", "5", "1", None)
+    staged = to_staging(spark.createDataFrame([row("2025-01-01"), row("2025/1/1"), row("2025-01-04"), row("2025-01-04")], RAW_SCHEMA))
+    gaps = reporting_gaps(staged)
+    gaps.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert [(str(r.gap_start), str(r.gap_end), r.gap_days) for r in gaps.collect()] == [("2025-01-02", "2025-01-03", 2)]
+
+
 def test_only_repeated_machine_days_are_brought_together(spark, scratch_dir):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5)], "key string, n int")
     repeated = repeated_digests(rows, ("key",), os.path.join(scratch_dir, "repeated"))
