@@ -53,21 +53,25 @@ def _ratio(num, den):
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def _per_machine(staging: DataFrame, figures: dict[str, tuple]) -> DataFrame:
+    """Figures per machine, each given as (aggregate function, column), and its distinct ``days_reported``.
+
+    The days of a month are bits of one number, so that tasks hold a group per machine and
+    month in memory instead of one per machine and day.
+    """
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("bus_date") - 1)
+    months = staging.groupBy(*MACHINE_KEY, _month()).agg(F.bit_or(day).alias("days"), *[how(column).alias(name) for name, (how, column) in figures.items()])
+    days = F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("days_reported")
+    return months.groupBy(*MACHINE_KEY).agg(*[how(name).alias(name) for name, (how, _) in figures.items()], days)
+
+
 def machine_hold_rate(staging: DataFrame) -> DataFrame:
-    agg = staging.groupBy(*MACHINE_KEY).agg(
-        F.sum("turnover_sum").alias("turnover"),
-        F.sum("gmp_sum").alias("revenue"),
-        F.count_distinct("bus_date").alias("days_reported"),
-    )
+    agg = _per_machine(staging, {"turnover": (F.sum, "turnover_sum"), "revenue": (F.sum, "gmp_sum")})
     return agg.withColumn("hold_rate", _ratio(F.col("revenue"), F.col("turnover")))
 
 
 def machine_activity_span(staging: DataFrame) -> DataFrame:
-    agg = staging.groupBy(*MACHINE_KEY).agg(
-        F.min("bus_date").alias("first_day"),
-        F.max("bus_date").alias("last_day"),
-        F.count_distinct("bus_date").alias("days_reported"),
-    )
+    agg = _per_machine(staging, {"first_day": (F.min, "bus_date"), "last_day": (F.max, "bus_date")})
     return agg.withColumn("span_days", (F.datediff("last_day", "first_day") + 1).cast("int"))
 
 
